@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from logis.config import lake_path
 from logis.plans import boundaries as bnd
-from logis.plans.audits import profile_sales_files
+from logis.operators.graph import bipartite_components
+from logis.plans import audits as aud
+from logis.plans import districts as dst
+from logis.plans import income_analysis as inca
+from logis.plans import population_analysis as popa
+from logis.plans import rent_analysis as ra
+from logis.plans import sales_analysis as sa
+from logis.plans import social_analysis as soa
+from logis.plans import spatial as spa
+from logis.plans.audits import profile_sales_files as profile_sales_files_plan
 from logis.plans import income as inc
 from logis.plans import population as pop
 from logis.plans import rent as rnt
@@ -42,7 +51,7 @@ def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame([], SILVER_SALES_SCHEMA)
     path = lake_path(spark, "silver", "sales")
     rows = write_counted(sls.clean_sales(lines), path)
-    profile = profile_sales_files(read_table(spark, source_dir, "landing_files"), lines)
+    profile = profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), lines)
     write_parquet(profile, lake_path(spark, "reports", "clean_sales", "files"))
     write_report(spark, [{"table": "sales", "rows": rows, "columns": len(sls.SILVER_SALES_COLUMNS)}],
                  "table string, rows long, columns int", "reports", "clean_sales", "shape")
@@ -84,3 +93,315 @@ def clean_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
     write_report(spark, [{"table": "boundaries", "rows": n, "columns": 4}],
                  "table string, rows long, columns int", "reports", "clean_boundaries", "shape")
     return stored
+
+
+# ---------------------------------------------------------------------------------------------
+# Clean inputs shared by the analyses (computed from the raw tables, not read from silver, so
+# every analysis stands on its own)
+# ---------------------------------------------------------------------------------------------
+
+def _clean_sales(spark, source_dir, **kw) -> DataFrame:
+    return sls.clean_sales(_lines(spark, source_dir), **kw)
+
+
+def _clean_rent(spark, source_dir) -> DataFrame:
+    return rnt.clean_rent(read_table(spark, source_dir, "rent_caps"), sort=False)
+
+
+def _clean_social_distinct(spark, source_dir) -> DataFrame:
+    return soc.clean_social(read_table(spark, source_dir, "social_programmes"), sort=False).distinct()
+
+
+def _clean_population(spark, source_dir) -> DataFrame:
+    return pop.clean_population(read_table(spark, source_dir, "commune_population"), sort=False)
+
+
+def _clean_income(spark, source_dir) -> DataFrame:
+    return inc.clean_income(read_table(spark, source_dir, "iris_income"))
+
+
+def _clean_boundaries(spark, source_dir) -> DataFrame:
+    return bnd.clean_boundaries(read_table(spark, source_dir, "boundary_docs"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Sales analyses
+# ---------------------------------------------------------------------------------------------
+
+def sales_price_m2_by_district_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median, mean, min and max price per m2 of clean sales per district and year."""
+    return sa.price_m2_by_district_year(_clean_sales(spark, source_dir))
+
+
+def sales_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sale lines, distinct sales and total sale value per month of the sale date."""
+    return sa.monthly_volume(_clean_sales(spark, source_dir))
+
+
+def sales_mutation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per sale with its home area and a per-sale price per m2."""
+    return sa.mutation_summary(_lines(spark, source_dir))
+
+
+def sales_repeat_parcel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consecutive clean sales of the same land parcel and their price change."""
+    return sa.repeat_parcel_sales(_clean_sales(spark, source_dir, carry=["id_parcelle"]))
+
+
+def sales_top_streets_price_m2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten streets per district by exact median price per m2 (streets with >= 5 lines)."""
+    return sa.top_streets_price_m2(_clean_sales(spark, source_dir))
+
+
+def sales_rolling_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing twelve-month exact median price per m2 per district and month."""
+    return sa.rolling_price_index(_clean_sales(spark, source_dir))
+
+
+def sales_price_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sale lines per 1000-wide price-per-m2 band, district and year."""
+    return sa.price_band_histogram(_clean_sales(spark, source_dir))
+
+
+def sales_rooms_mix_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of flat sale lines by number of main rooms per district and year."""
+    return sa.rooms_mix_by_district(_clean_sales(spark, source_dir))
+
+
+def district_code_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postal code to official commune code pairs observed in the sales register."""
+    return sa.district_code_crosswalk(_lines(spark, source_dir))
+
+
+def sales_late_dated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sale lines dated in another year than their yearly file."""
+    return sa.late_dated_lines(_lines(spark, source_dir))
+
+
+def sales_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sale lines repeated verbatim, with the number of copies."""
+    return sa.exact_duplicates(_lines(spark, source_dir))
+
+
+def street_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw street names with a case-, accent- and spacing-blind matching key."""
+    return sa.street_name_keys(_lines(spark, source_dir))
+
+
+def sales_distinct_mutations_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and estimated distinct sales per postal code and file year."""
+    return sa.distinct_mutations_approx(_lines(spark, source_dir))
+
+
+def sales_price_m2_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch quartiles and 90th percentile of price per m2 per district and year."""
+    return sa.price_m2_quantiles_approx(_clean_sales(spark, source_dir))
+
+
+def sales_sample_per_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reproducible one-percent Bernoulli sample of clean sale lines."""
+    return sa.sample_per_district(_clean_sales(spark, source_dir))
+
+
+def sales_heavy_hitter_streets_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred streets with the most clean sale lines."""
+    return sa.heavy_hitter_streets(_clean_sales(spark, source_dir))
+
+
+def quarantine_rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sale lines the cleaning drops, with the rule that dropped them, in ``silver/sales_rejected``."""
+    return store_table(spark, sls.rejected_sales(_lines(spark, source_dir)), "silver", "sales_rejected")
+
+
+# ---------------------------------------------------------------------------------------------
+# Rent, social housing, population and income analyses
+# ---------------------------------------------------------------------------------------------
+
+def quarantine_rejected_rent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rent rows the cleaning drops, with the rule that dropped them, in ``silver/rent_rejected``."""
+    return store_table(spark, rnt.rejected_rent(read_table(spark, source_dir, "rent_caps")),
+                       "silver", "rent_rejected")
+
+
+def rent_by_zone_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reference rent statistics per rent zone and year."""
+    return ra.by_zone_summary(_clean_rent(spark, source_dir))
+
+
+def rent_caps_by_city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rent cap statistics for every town of the export, per year."""
+    return ra.by_city_summary(read_table(spark, source_dir, "rent_caps"))
+
+
+def rent_latest_caps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Caps of the latest year per quarter, room count, build period and furnishing."""
+    return ra.latest_caps(_clean_rent(spark, source_dir))
+
+
+def rent_year_over_year_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly change of the mean reference rent per quarter, rooms, period and furnishing."""
+    return ra.year_over_year_change(_clean_rent(spark, source_dir))
+
+
+def rent_furnished_premium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Premium of furnished over unfurnished reference rents."""
+    return ra.furnished_premium(_clean_rent(spark, source_dir))
+
+
+def rent_cap_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rent rows whose minimum, reference and maximum caps are out of order."""
+    return ra.cap_consistency(read_table(spark, source_dir, "rent_caps"))
+
+
+def rent_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rent natural keys found on several raw rows, and whether those rows disagree."""
+    return ra.duplicate_keys(read_table(spark, source_dir, "rent_caps"))
+
+
+def social_units_by_district_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Programmes and dwellings by funding kind per district and year."""
+    return soa.units_by_district_year(_clean_social_distinct(spark, source_dir))
+
+
+def social_units_cumulative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running total of funded social dwellings per district over the years."""
+    return soa.units_cumulative(_clean_social_distinct(spark, source_dir))
+
+
+def social_units_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funded social dwellings per department and year across the whole export."""
+    return soa.units_by_department(read_table(spark, source_dir, "social_programmes"))
+
+
+def population_year_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population change per district from one year to the next."""
+    return popa.year_change(_clean_population(spark, source_dir))
+
+
+def population_share_of_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each district's share of the summed district population per year."""
+    return popa.share_of_city(_clean_population(spark, source_dir))
+
+
+def population_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Communes and legal population per department and year."""
+    return popa.by_department(read_table(spark, source_dir, "commune_population"))
+
+
+def income_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone income and poverty summaries per district."""
+    return inca.by_district(_clean_income(spark, source_dir))
+
+
+def income_zone_rank_in_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of each census zone by median income within its district."""
+    return inca.zone_rank_in_district(_clean_income(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Analyses across datasets
+# ---------------------------------------------------------------------------------------------
+
+def social_units_per_1000_residents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funded social dwellings per 1000 residents by district and year."""
+    return dst.social_units_per_1000(_clean_population(spark, source_dir),
+                                     _clean_social_distinct(spark, source_dir))
+
+
+def price_to_income_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2021 median price per m2 against median zone income per district."""
+    return dst.price_to_income(_clean_sales(spark, source_dir), _clean_income(spark, source_dir))
+
+
+def district_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, population, social housing and income per district and sale year."""
+    return dst.district_profile(_clean_sales(spark, source_dir), _clean_population(spark, source_dir),
+                                _clean_social_distinct(spark, source_dir), _clean_income(spark, source_dir))
+
+
+def sales_assign_district_by_point(spark: SparkSession, source_dir: str) -> DataFrame:
+    """District polygon holding each clean sale point."""
+    return spa.assign_district_by_point(_clean_sales(spark, source_dir), _clean_boundaries(spark, source_dir))
+
+
+def sales_district_point_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per postal district: sale points inside their own district, another one, or none."""
+    return spa.district_point_check(sales_assign_district_by_point(spark, source_dir))
+
+
+def sales_near_social_programmes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sale lines within 300 m of each social housing programme and their median price."""
+    return spa.sales_near_programmes(_clean_social_distinct(spark, source_dir), _clean_sales(spark, source_dir))
+
+
+def boundary_geometry_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parts, rings, vertices, bounding box and planar area of each district feature."""
+    return bnd.geometry_statistics(_clean_boundaries(spark, source_dir))
+
+
+def boundary_adjacency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of district features sharing a stretch of border."""
+    return bnd.adjacency(_clean_boundaries(spark, source_dir))
+
+
+def boundary_fetch_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Districts added, removed or changed between consecutive valid boundary fetches."""
+    return bnd.fetch_changes(read_table(spark, source_dir, "boundary_docs"))
+
+
+def export_boundary_feature_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned district features as one GeoJSON feature per line, in ``gold/boundary_features``."""
+    lines = bnd.feature_lines(_clean_boundaries(spark, source_dir))
+    stored = store_table(spark, lines, "gold", "boundary_features_table")
+    sink_text(stored.orderBy("pos").select("feature"), lake_path(spark, "gold", "boundary_features"),
+              single_file=False)
+    return stored
+
+
+def parcel_resale_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales grouped into chains linked through shared land parcels."""
+    lines = _lines(spark, source_dir)
+    nodes = lines.select("id_mutation")
+    links = lines.select("id_mutation", "id_parcelle")
+    labels = bipartite_components(links, nodes, node="id_mutation", key="id_parcelle", label="chain_id")
+    sizes = labels.groupBy("chain_id").agg(F.count(F.lit(1)).alias("chain_sales"))
+    parcels = (links.where(F.col("id_parcelle").isNotNull()).join(labels, "id_mutation")
+               .select("chain_id", "id_parcelle").distinct()
+               .groupBy("chain_id").agg(F.count(F.lit(1)).alias("chain_parcels")))
+    return (labels.join(sizes, "chain_id").join(parcels, "chain_id", "left")
+            .select("id_mutation", "chain_id", "chain_sales",
+                    F.coalesce("chain_parcels", F.lit(0)).cast("bigint").alias("chain_parcels")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Audits of the raw tables
+# ---------------------------------------------------------------------------------------------
+
+def _raw_tables(spark, source_dir, names):
+    return {n: read_table(spark, source_dir, n) for n in names}
+
+
+def profile_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landed sales file's header and number of lines."""
+    return profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), _lines(spark, source_dir))
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, extra and reordered columns of each landed sales file."""
+    return aud.schema_drift(read_table(spark, source_dir, "landing_files"))
+
+
+def null_token_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """True nulls, null-like tokens and blank cells per text column of the raw tables."""
+    return aud.null_token_census(_raw_tables(spark, source_dir, [
+        "mutation_lines", "rent_caps", "social_programmes", "commune_population", "iris_income"]))
+
+
+def number_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed and unparseable cells of every column the cleaning jobs read as numbers."""
+    return aud.number_parse_audit(_raw_tables(spark, source_dir, list(aud.PARSED_COLUMNS)))
+
+
+def infer_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column types inferred from the text values of the rent and social housing exports."""
+    return aud.infer_types(_raw_tables(spark, source_dir, ["rent_caps", "social_programmes"]))

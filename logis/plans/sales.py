@@ -8,6 +8,8 @@ and each line's price is divided by its own area, even when a sale spans several
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,16 @@ def rejection_reason(nature: str = SALE_NATURE, home_types=HOME_TYPES,
 
 
 def clean_sales(lines: DataFrame, nature: str = SALE_NATURE, home_types=HOME_TYPES,
-                lo: float = PRICE_M2_MIN, hi: float = PRICE_M2_MAX) -> DataFrame:
+                lo: float = PRICE_M2_MIN, hi: float = PRICE_M2_MAX,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Typed home sales with ``prix_m2``, one row per kept raw line.
 
     Columns absent from the input (a yearly file without them) are treated as null.
-    The sale-kind and home-type tests reach the scan as pushed filters.
+    The sale-kind and home-type tests reach the scan as pushed filters. ``carry`` names raw
+    columns to keep, as text, after the silver columns.
     """
-    lines = ensure_columns(lines, ["source_file", *SALES_KEPT_COLUMNS])
+    carry = list(carry)
+    lines = ensure_columns(lines, ["source_file", *SALES_KEPT_COLUMNS, *carry])
     kept = lines.where((F.col("nature_mutation") == nature)
                        & F.col("type_local").isin(list(home_types)))
     v, a = _price(), _area()
@@ -75,12 +80,13 @@ def clean_sales(lines: DataFrame, nature: str = SALE_NATURE, home_types=HOME_TYP
         to_number_comma("longitude").alias("longitude"),
         to_number_comma("latitude").alias("latitude"),
         year_from_file_name("source_file").alias("annee"),
+        *carry,
     )
     priced = typed.where((F.col("valeur_fonciere") > 0) & (F.col("surface_reelle_bati") > 0)) \
         .withColumn("prix_m2", F.try_divide("valeur_fonciere", "surface_reelle_bati"))
     return (priced.where(F.col("prix_m2").between(lo, hi))
             .withColumn("code_arrondissement", F.col("code_postal"))
-            .select(*SILVER_SALES_COLUMNS))
+            .select(*SILVER_SALES_COLUMNS, *carry))
 
 
 def rejected_sales(lines: DataFrame) -> DataFrame:
