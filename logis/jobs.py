@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from logis.config import lake_path
 from logis.plans import boundaries as bnd
+from logis.plans import landing as lnd
+from logis.plans import landing_incremental as lnd_inc
+from logis.plans import pipelines
+from logis.plans import restart
+from logis.plans import upsert
 from logis.operators.graph import bipartite_components
 from logis.plans import audits as aud
 from logis.plans import districts as dst
@@ -405,3 +410,105 @@ def number_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column types inferred from the text values of the rent and social housing exports."""
     return aud.infer_types(_raw_tables(spark, source_dir, ["rent_caps", "social_programmes"]))
+
+
+# ---------------------------------------------------------------------------------------------
+# Landing (raw -> bronze)
+# ---------------------------------------------------------------------------------------------
+
+def land_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every raw sales file as gzip CSV in ``bronze/dvf/annee=<year>/``."""
+    lines = _lines(spark, source_dir)
+    lnd.check_sales_file_names(lines)
+    path = lake_path(spark, "bronze", "dvf")
+    if lines.isEmpty():
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in lnd.SALES_RAW_COLUMNS) + ", annee int")
+    lnd.write_sales_bronze(lnd.sales_bronze_rows(lines), path)
+    return lnd.read_sales_bronze(spark, path).select(*lnd.BRONZE_SALES_COLUMNS)
+
+
+def land_sales_new_files(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Land only the sales files not yet recorded in ``store``'s record of landed files.
+
+    Returns the lines landed by this run. Without ``store`` the landing goes to a new, empty
+    store of its own (a first landing).
+    """
+    import uuid
+
+    store = store or lake_path(spark, "bronze_stores", uuid.uuid4().hex)
+    return lnd_inc.land_new_sales_files(spark, _lines(spark, source_dir),
+                                        read_table(spark, source_dir, "landing_files"), store)
+
+
+def land_rent_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the rent-cap export as text CSV in ``bronze/loyers``."""
+    return lnd.land_text_export(spark, read_table(spark, source_dir, "rent_caps"),
+                                lake_path(spark, "bronze", "loyers"))
+
+
+def land_social_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the social housing export as text CSV in ``bronze/logements_sociaux``."""
+    return lnd.land_text_export(spark, read_table(spark, source_dir, "social_programmes"),
+                                lake_path(spark, "bronze", "logements_sociaux"))
+
+
+def land_population_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the population export as text CSV in ``bronze/population`` and report its shape."""
+    out = lnd.land_text_export(spark, read_table(spark, source_dir, "commune_population"),
+                               lake_path(spark, "bronze", "population"))
+    write_report(spark, [{"table": "population", "rows": out.count(), "columns": len(out.columns)}],
+                 "table string, rows long, columns int", "reports", "land_population", "shape")
+    return out
+
+
+def land_boundary_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each fetched boundary document that is JSON in ``bronze/arrondissements``; list
+    the others in ``bronze/arrondissements_rejected``."""
+    valid, rejected = lnd.split_documents(read_table(spark, source_dir, "boundary_docs"))
+    lnd.write_documents(valid, lake_path(spark, "bronze", "arrondissements"))
+    write_parquet(rejected, lake_path(spark, "bronze", "arrondissements_rejected"))
+    return valid
+
+
+def land_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every landing in turn, carrying on after a failure; one outcome row per dataset."""
+    return pipelines.run_landings(spark, source_dir, [
+        ("dvf", land_sales_files), ("loyers", land_rent_export),
+        ("logements_sociaux", land_social_export), ("population", land_population_export),
+        ("arrondissements", land_boundary_documents),
+    ], rejected_of={"arrondissements": lambda: spark.read.parquet(
+        lake_path(spark, "bronze", "arrondissements_rejected")).count()})
+
+
+def clean_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the six cleaning jobs, carrying on after a failure; one shape row per silver table."""
+    return pipelines.run_cleanings(spark, source_dir, [
+        ("sales", clean_sales, None), ("rent", clean_rent, None), ("social", clean_social, None),
+        ("population", clean_population, None), ("income", clean_income, None),
+        ("boundaries", clean_boundaries, 4),
+    ])
+
+
+# ---------------------------------------------------------------------------------------------
+# Restartable, incremental and exported sales tables
+# ---------------------------------------------------------------------------------------------
+
+def resume_clean_sales_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales file batch by file batch, resuming from the batches already committed,
+    then publish the complete table; readers only ever see a complete run."""
+    return restart.resumable_clean_sales(spark, _lines(spark, source_dir),
+                                         lake_path(spark, "runs", "clean_sales", restart.run_key(source_dir)))
+
+
+def upsert_sales_by_mutation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the landed sales files into the current sales table (a later file replaces all
+    lines of the sales it holds)."""
+    return upsert.merge_sales(spark, _lines(spark, source_dir), read_table(spark, source_dir, "landing_files"),
+                              lake_path(spark, "current", "sales_by_mutation", restart.run_key(source_dir)))
+
+
+def export_silver_sales_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales as parquet partitioned by year in ``gold/sales_by_year``."""
+    path = lake_path(spark, "gold", "sales_by_year")
+    write_parquet(_clean_sales(spark, source_dir), path, partition_by=["annee"], dynamic=True)
+    return spark.read.parquet(path).select(*sls.SILVER_SALES_COLUMNS)

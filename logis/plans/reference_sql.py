@@ -405,3 +405,60 @@ NUMBER_PARSE_AUDIT_SQL = " UNION ALL ".join(
     ]
     for c, comma in cols
 )
+
+_LANDED_SALES = f"""
+SELECT * EXCLUDE (source_file),
+  TRY_CAST(NULLIF(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '_(\\d+)\\.csv\\.gz$', 1), '')
+           AS INTEGER) AS annee
+FROM mutation_lines
+"""
+
+LAND_SALES_FILES_SQL = _LANDED_SALES
+LAND_SALES_NEW_FILES_SQL = _LANDED_SALES
+LAND_RENT_EXPORT_SQL = "SELECT * FROM rent_caps"
+LAND_SOCIAL_EXPORT_SQL = "SELECT * FROM social_programmes"
+LAND_POPULATION_EXPORT_SQL = "SELECT * FROM commune_population"
+LAND_BOUNDARY_DOCUMENTS_SQL = """
+SELECT doc_id, layer, fetched_at, body AS document FROM boundary_docs WHERE json_valid(body)
+"""
+LAND_ALL_DATASETS_SQL = """
+SELECT 'dvf' AS dataset, count(*) AS landed_rows, CAST(0 AS BIGINT) AS rejected, true AS ok FROM mutation_lines
+UNION ALL SELECT 'loyers', count(*), 0, true FROM rent_caps
+UNION ALL SELECT 'logements_sociaux', count(*), 0, true FROM social_programmes
+UNION ALL SELECT 'population', count(*), 0, true FROM commune_population
+UNION ALL SELECT 'arrondissements', count(*) FILTER (WHERE json_valid(body)),
+  count(*) FILTER (WHERE NOT json_valid(body)), true FROM boundary_docs
+"""
+
+RESUME_CLEAN_SALES_AFTER_STOP_SQL = CLEAN_SALES_SQL
+EXPORT_SILVER_SALES_PARQUET_SQL = CLEAN_SALES_SQL
+CLEAN_SALES_STREAM_SQL = CLEAN_SALES_SQL
+
+SALES_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM mutation_lines"
+
+SALES_DAILY_COUNTS_STREAM_SQL = f"""
+SELECT code_arrondissement, date_mutation, count(*) AS lines, count(DISTINCT id_mutation) AS sales
+FROM {_SALES} s GROUP BY ALL
+"""
+
+UPSERT_SALES_BY_MUTATION_SQL = """
+WITH r AS (SELECT m.*, l.landed_at FROM mutation_lines m
+           LEFT JOIN landing_files l ON l.file_path = m.source_file),
+w AS (SELECT DISTINCT id_mutation, source_file, dense_rank() OVER (PARTITION BY id_mutation
+        ORDER BY landed_at DESC NULLS LAST, source_file COLLATE "binary" DESC) AS rk FROM r)
+SELECT r.* FROM r JOIN w USING (id_mutation, source_file) WHERE w.rk = 1
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH e AS (SELECT ['id_mutation', 'date_mutation', 'numero_disposition', 'nature_mutation',
+  'valeur_fonciere', 'adresse_numero', 'adresse_suffixe', 'adresse_nom_voie', 'adresse_code_voie',
+  'code_postal', 'code_commune', 'nom_commune', 'code_departement', 'id_parcelle', 'nombre_lots',
+  'lot1_numero', 'lot1_surface_carrez', 'type_local', 'code_type_local', 'surface_reelle_bati',
+  'nombre_pieces_principales', 'code_nature_culture', 'surface_terrain', 'longitude', 'latitude'] AS exp)
+SELECT file_path,
+  CASE WHEN header IS NOT NULL THEN list_filter(exp, lambda x: NOT list_contains(header, x)) END AS missing_columns,
+  CASE WHEN header IS NOT NULL THEN list_filter(header, lambda x: NOT list_contains(exp, x)) END AS extra_columns,
+  CASE WHEN header IS NOT NULL THEN list_filter(header, lambda x: list_contains(exp, x))
+                                  = list_filter(exp, lambda x: list_contains(header, x)) END AS same_order
+FROM landing_files, e WHERE dataset = 'dvf'
+"""

@@ -25,7 +25,6 @@ _WRITE = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": "",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,10 +32,20 @@ _WRITE = {
 }
 
 
+# Read as null only an unquoted empty field; a quoted empty field ("") stays an empty string,
+# which is how ``sink_csv`` writes empty strings. No real cell holds this control character.
+_NULL_SENTINEL = "\u0000"
+
+
 def scan_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True,
              schema: str | None = None) -> DataFrame:
-    """Read a CSV with a header, every column as text (a UTF-8 byte-order mark is skipped)."""
-    reader = spark.read.options(**_READ).option("sep", sep).option("multiLine", multi_line)
+    """Read a CSV with a header, every column as text (a UTF-8 byte-order mark is skipped).
+
+    An unquoted empty field is null and a quoted empty field an empty string, so files
+    written by ``sink_csv`` read back with nulls and empty strings apart.
+    """
+    reader = (spark.read.options(**_READ).option("sep", sep).option("multiLine", multi_line)
+              .option("nullValue", _NULL_SENTINEL).option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
