@@ -35,7 +35,8 @@ from logis.plans import social as soc
 from logis.schemas import SILVER_SALES_SCHEMA
 from logis.sources.geojson import sink_text
 from logis.sources.lake import store_table, write_counted, write_parquet, write_report
-from logis.sources.tables import read_table
+from logis.sources.tables import read_table, table_path
+from logis.streaming import sales_stream as stream
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -512,3 +513,36 @@ def export_silver_sales_parquet(spark: SparkSession, source_dir: str) -> DataFra
     path = lake_path(spark, "gold", "sales_by_year")
     write_parquet(_clean_sales(spark, source_dir), path, partition_by=["annee"], dynamic=True)
     return spark.read.parquet(path).select(*sls.SILVER_SALES_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    base = lake_path(spark, "streams", name, restart.run_key(source_dir))
+    return base + "/data", base + "/_checkpoint"
+
+
+def _lines_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = table_path(source_dir, "mutation_lines")
+    # a glob lets the file source watch a single-file table as well as a folder of files
+    return stream.read_lines_stream(spark, path + "*", spark.read.parquet(path).schema)
+
+
+def clean_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales lines as a stream into ``streams/clean_sales``; a rerun only adds new files."""
+    out, ckpt = _stream_dirs(spark, source_dir, "clean_sales")
+    return stream.clean_sales_stream(spark, _lines_stream(spark, source_dir), out, ckpt)
+
+
+def sales_daily_counts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-day line and sale counts per district, kept current while sales lines stream in."""
+    out, ckpt = _stream_dirs(spark, source_dir, "daily_counts")
+    return stream.daily_counts_stream(spark, _lines_stream(spark, source_dir), out, ckpt)
+
+
+def sales_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw sales line once, from the line stream."""
+    out, ckpt = _stream_dirs(spark, source_dir, "dedup")
+    return stream.dedup_stream(spark, _lines_stream(spark, source_dir), out, ckpt)
