@@ -14,6 +14,7 @@ from logis.config import lake_path
 from logis.plans import boundaries as bnd
 from logis.plans import landing as lnd
 from logis.plans import landing_incremental as lnd_inc
+from logis.plans import model as mdl
 from logis.plans import pipelines
 from logis.plans import restart
 from logis.plans import upsert
@@ -546,3 +547,48 @@ def sales_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct raw sales line once, from the line stream."""
     out, ckpt = _stream_dirs(spark, source_dir, "dedup")
     return stream.dedup_stream(spark, _lines_stream(spark, source_dir), out, ckpt)
+
+
+# ---------------------------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------------------------
+
+def _price_model(spark: SparkSession, source_dir: str, retrain: bool = False):
+    from pyspark.ml import PipelineModel
+
+    from logis.sources.files import committed
+
+    path = lake_path(spark, "models", "price_m2", restart.run_key(source_dir))
+    if not retrain and committed(spark, path + "/metadata"):
+        return PipelineModel.load(path)
+    train, _ = mdl.split(_clean_sales(spark, source_dir))
+    model = mdl.train_model(train)
+    model.write().overwrite().save(path)
+    return model
+
+
+def price_m2_model_train(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the price-per-m2 model on 2021-2023 sales, save it, and report its error on 2024
+    against a district-median baseline."""
+    clean = _clean_sales(spark, source_dir)
+    train, test = mdl.split(clean)
+    model = _price_model(spark, source_dir, retrain=True)
+    return mdl.evaluate(model, train, test)
+
+
+def price_m2_model_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score 2024 clean sales with the saved price-per-m2 model (trained first if absent)."""
+    _, test = mdl.split(_clean_sales(spark, source_dir))
+    model = _price_model(spark, source_dir)
+    return mdl.predict(model, test).select("id_mutation", "code_arrondissement", "prix_m2", "predicted_prix_m2")
+
+
+def sales_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales flagged when their price per m2 is far from the model's expectation for
+    their district, size and type."""
+    return mdl.anomaly_flags(_price_model(spark, source_dir), _clean_sales(spark, source_dir))
+
+
+def sale_location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spatial clusters of clean sale points as local sub-markets."""
+    return mdl.location_clusters(_clean_sales(spark, source_dir))
