@@ -37,7 +37,7 @@ _WRITE = {
 _NULL_SENTINEL = "\u0000"
 
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True,
+def scan_csv(spark: SparkSession, path, sep: str = ",", multi_line: bool = True,
              schema: str | None = None) -> DataFrame:
     """Read a CSV with a header, every column as text (a UTF-8 byte-order mark is skipped).
 
@@ -91,3 +91,50 @@ def sink_csv_by_year(df: DataFrame, path: str, year_col: str = "annee") -> None:
     (df.repartition(year_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").options(**_WRITE)
        .option("compression", "gzip").partitionBy(year_col).csv(path))
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "dvf_paris_*.csv.gz") -> list[str]:
+    """Paths of the files below ``folder`` matching ``pattern``; a missing folder lists nothing.
+
+    Only file metadata is read (the content column is pruned).
+    """
+    from logis.sources.files import exists
+
+    if not exists(spark, folder):
+        return []
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+               .option("recursiveFileLookup", "true").load(folder).select("path"))
+    return sorted(r[0] for r in listing.collect())
+
+
+def file_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
+    """Column names of one CSV file, from its first line."""
+    return scan_csv(spark, path, sep=sep).columns
+
+
+def scan_files_by_header(spark: SparkSession, files: list[tuple[str, list[str]]], sep: str = ",",
+                         year_pattern: str = r"_(\d+)\.csv\.gz$") -> DataFrame | None:
+    """Read CSV files whose headers differ, aligning columns by name.
+
+    One Spark read over files with different headers would assign columns by position, so
+    files are grouped by header, each group is read with its own text schema, and the groups
+    are unioned by name (absent columns become null). ``annee`` comes from each file's name
+    and ``source_file`` is the file path. None when there are no files.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in files:
+        groups.setdefault(tuple(header), []).append(path)
+    frames = []
+    for header, paths in groups.items():
+        schema = ", ".join(f"`{c}` string" for c in header)
+        df = scan_csv(spark, paths, sep=sep, schema=schema)
+        name = F.col("_metadata.file_name")
+        digits = F.regexp_extract(name, year_pattern, 1)
+        frames.append(df.select(*header, F.col("_metadata.file_path").alias("source_file"),
+                                F.when(digits != "", digits.try_cast("int")).alias("annee")))
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
