@@ -44,12 +44,14 @@ def test_upsert_file_by_file_equals_all_at_once(spark, small_dir):
         upsert.merge_sales(spark, lines.where(F.col("source_file") == path), manifest, one_by_one)
     together = tempfile.mkdtemp(prefix="upsert-") + "/t"
     all_at_once = upsert.merge_sales(spark, lines, manifest, together)
-    assert _same(spark.read.parquet(one_by_one).select(*upsert.OUTPUT_COLUMNS), all_at_once)
-    again = upsert.merge_sales(spark, lines, manifest, together)
-    assert _same(again, all_at_once)
+    expected = sorted(map(tuple, all_at_once.collect()), key=repr)
+    step_rows = spark.read.parquet(one_by_one).select(*upsert.OUTPUT_COLUMNS).collect()
+    assert sorted(map(tuple, step_rows), key=repr) == expected
     # each sale's lines come from one file only
     per_sale = all_at_once.groupBy("id_mutation").agg(F.countDistinct("source_file").alias("n"))
     assert per_sale.where("n > 1").isEmpty()
+    again = upsert.merge_sales(spark, lines, manifest, together)
+    assert sorted(map(tuple, again.collect()), key=repr) == expected
 
 
 def test_new_files_land_once(spark, small_dir):
