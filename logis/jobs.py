@@ -326,6 +326,11 @@ def district_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                                 _clean_social_distinct(spark, source_dir), _clean_income(spark, source_dir))
 
 
+def rent_yield_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross rental yield (a year of reference rent over the median sale price) per district and year."""
+    return dst.rent_yield(_clean_rent(spark, source_dir), _clean_sales(spark, source_dir))
+
+
 def sales_assign_district_by_point(spark: SparkSession, source_dir: str) -> DataFrame:
     """District polygon holding each clean sale point."""
     return spa.assign_district_by_point(_clean_sales(spark, source_dir), _clean_boundaries(spark, source_dir))

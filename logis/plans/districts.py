@@ -59,3 +59,23 @@ def district_profile(clean_sales: DataFrame, clean_population: DataFrame,
     return out.select("code_arrondissement", "annee", "sales_lines", "median_prix_m2", "population",
                       F.coalesce("social_units", F.lit(0)).cast("bigint").alias("social_units"),
                       "median_income")
+
+
+def rent_yield(clean_rent: DataFrame, clean_sales: DataFrame) -> DataFrame:
+    """Gross rental yield per official district and year: twelve months of the mean reference
+    rent cap per m2 over the exact median sale price per m2.
+
+    Rent caps reach a district through their neighbourhood code (``751dd`` followed by the
+    neighbourhood number); codes of other towns are skipped.
+    """
+    code_text = F.col("code_quartier").cast("string")
+    district = F.when(code_text.rlike(r"^751(0[1-9]|1[0-9]|20)\d{2}$"), F.substring(code_text, 1, 5))
+    rent = (clean_rent.withColumn("code_arrondissement", district).where(F.col("code_arrondissement").isNotNull())
+            .groupBy("code_arrondissement", "annee").agg(
+                F.count(F.lit(1)).alias("rent_rows"), F.avg("loyer_reference_m2").alias("mean_ref_rent_m2")))
+    sales = grouped_median(_mapped(clean_sales), ["code_arrondissement", "annee"], "prix_m2",
+                           name="median_prix_m2", count_name="sales_lines")
+    j = rent.join(sales, ["code_arrondissement", "annee"])
+    return j.select("code_arrondissement", "annee", "rent_rows", "mean_ref_rent_m2", "sales_lines",
+                    "median_prix_m2",
+                    F.try_divide(F.col("mean_ref_rent_m2") * 12.0, F.col("median_prix_m2")).alias("gross_yield"))

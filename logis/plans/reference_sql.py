@@ -462,3 +462,15 @@ SELECT file_path,
                                   = list_filter(exp, lambda x: list_contains(header, x)) END AS same_order
 FROM landing_files, e WHERE dataset = 'dvf'
 """
+
+RENT_YIELD_BY_DISTRICT_SQL = f"""
+WITH r AS (SELECT substr(CAST(code_quartier AS VARCHAR), 1, 5) AS code_arrondissement, annee,
+             count(*) AS rent_rows, avg(loyer_reference_m2) AS mean_ref_rent_m2 FROM {_RENT} x
+           WHERE regexp_matches(CAST(code_quartier AS VARCHAR), '^751(0[1-9]|1[0-9]|20)\\d{{2}}$') GROUP BY 1, 2),
+s AS (SELECT {_official('code_arrondissement')} AS code_arrondissement, annee, count(*) AS sales_lines,
+        median(prix_m2) AS median_prix_m2 FROM {_SALES} y
+      WHERE {_official('code_arrondissement')} IS NOT NULL GROUP BY 1, 2)
+SELECT code_arrondissement, annee, rent_rows, mean_ref_rent_m2, sales_lines, median_prix_m2,
+  mean_ref_rent_m2 * 12.0 / median_prix_m2 AS gross_yield
+FROM r JOIN s USING (code_arrondissement, annee)
+"""
