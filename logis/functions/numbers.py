@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from logis.functions._util import as_col
 
 # A plain decimal number: optional sign, digits with an optional point (or a leading point),
-# optional exponent, optional surrounding white space. Group 1 is the number itself.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+# optional exponent, optional surrounding white space.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+# Characters a plain decimal number can hold: digits, sign, point, exponent, ASCII white space.
+_NUMBER_CHARS = "0123456789+-.eE \t\n\u000b\f\r"
 
 
 def to_number(c) -> Column:
-    """Text to double when the cell is a plain decimal number, else null."""
-    body = F.regexp_extract(as_col(c), NUMBER_PATTERN, 1)
-    return F.when(body != "", body.try_cast("double"))
+    """Text to double when the cell is a plain decimal number (``NUMBER_PATTERN``), else null.
+
+    A cell made only of number characters parses exactly when it matches the pattern (the
+    cast rejects everything else, such as ``1e`` or ``1.2.3``), and ``nan``, ``inf``, hex
+    and type suffixes never get that far. This avoids a regular expression per cell, which
+    matters because filters repeat the parse of the columns they test.
+    """
+    c = as_col(c)
+    plain = (F.length(c) > 0) & (F.translate(c, _NUMBER_CHARS, "") == "")
+    return F.when(plain, c.try_cast("double"))
 
 
 def to_number_comma(c) -> Column:
