@@ -77,3 +77,10 @@ def write_documents(valid: DataFrame, path: str) -> None:
     """Each valid document as one UTF-8 JSON file, in a folder per ``doc_id``."""
     (valid.select("doc_id", "document").repartition("doc_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("doc_id").text(path))
+
+
+def land_csv_file(spark: SparkSession, src: str, out: str, sep: str = ";") -> DataFrame:
+    """Convert a raw export file (any separator, optional UTF-8 byte-order mark) to a comma CSV
+    with every row and column kept as text; return the stored rows."""
+    raw = scan_csv(spark, src, sep=sep)
+    return land_text_export(spark, raw, out)

@@ -77,3 +77,9 @@ def collect_feature_collection(features: DataFrame, pos: str = "pos", feature: s
 def sink_text(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Overwrite a UTF-8 text folder from a single string column."""
     (df.coalesce(1) if single_file else df).write.mode("overwrite").text(path)
+
+
+def read_documents(spark, path: str) -> DataFrame:
+    """GeoJSON files as rows (path, body): each file whole, however it is indented."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))

@@ -86,3 +86,33 @@ def test_plain_csv_sink_writes_header(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     sink_csv(spark.range(3).select(F.col("id").cast("string").alias("v")), out)
     assert sorted(r.v for r in scan_csv(spark, out).collect()) == ["0", "1", "2"]
+
+
+def test_semicolon_export_with_bom_lands_as_comma_csv(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    src = os.path.join(folder, "export.csv")
+    # invented rows: a quoted field holding the separator, a doubled quote and a line break
+    with open(src, "w", encoding="utf-8-sig") as fh:
+        fh.write('geo_year;com_arm_code;com_arm_name\n')
+        fh.write('2020;75101;"Paris; 1er ""centre""\nArdt"\n')
+        fh.write('2021;75102;NA\n')
+    back = landing.land_csv_file(spark, src, os.path.join(folder, "out"))
+    assert back.columns == ["geo_year", "com_arm_code", "com_arm_name"]
+    rows = sorted(map(tuple, back.collect()))
+    assert rows == [("2020", "75101", 'Paris; 1er "centre"\nArdt'), ("2021", "75102", "NA")]
+    from logis.sources.csv import null_tokens
+    assert null_tokens(back).where("com_arm_name IS NULL").count() == 1
+
+
+def test_geojson_files_are_read_whole(spark, small_dir):
+    import pandas as pd
+
+    from logis.plans.boundaries import reduce_features
+    from logis.sources.geojson import explode_features, read_documents
+
+    folder = tempfile.mkdtemp(prefix="geo-")
+    body = pd.read_parquet(f"{small_dir}/boundary_docs.parquet").query("doc_id == 3").body.iloc[0]
+    with open(os.path.join(folder, "arrondissements.geojson"), "w", encoding="utf-8") as fh:
+        fh.write(body)
+    feats = reduce_features(explode_features(read_documents(spark, folder)))
+    assert feats.count() == 21
