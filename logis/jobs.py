@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logis.config import lake_path
+from logis.functions import year_from_file_name
 from logis.plans import boundaries as bnd
 from logis.plans import landing as lnd
 from logis.plans import landing_incremental as lnd_inc
@@ -431,7 +432,10 @@ def land_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
     if lines.isEmpty():
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in lnd.SALES_RAW_COLUMNS) + ", annee int")
     lnd.write_sales_bronze(lnd.sales_bronze_rows(lines), path)
-    return lnd.read_sales_bronze(spark, path).select(*lnd.BRONZE_SALES_COLUMNS)
+    # the store may hold other files landed earlier; return the files of this landing
+    landed_now = lines.select(F.col("source_file").alias("landed_file")).distinct()
+    return (lnd.read_sales_bronze(spark, path).join(landed_now, "landed_file", "left_semi")
+            .select(*lnd.BRONZE_SALES_COLUMNS))
 
 
 def land_sales_new_files(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
@@ -518,7 +522,10 @@ def export_silver_sales_parquet(spark: SparkSession, source_dir: str) -> DataFra
     """Clean sales as parquet partitioned by year in ``gold/sales_by_year``."""
     path = lake_path(spark, "gold", "sales_by_year")
     write_parquet(_clean_sales(spark, source_dir), path, partition_by=["annee"], dynamic=True)
-    return spark.read.parquet(path).select(*sls.SILVER_SALES_COLUMNS)
+    # years absent from this run keep their earlier partitions; return the years written now
+    years_now = _lines(spark, source_dir).select(year_from_file_name("source_file").alias("annee")).distinct()
+    return (spark.read.parquet(path).join(years_now, "annee", "left_semi")
+            .select(*sls.SILVER_SALES_COLUMNS))
 
 
 # ---------------------------------------------------------------------------------------------
