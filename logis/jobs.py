@@ -507,8 +507,12 @@ def clean_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_clean_sales_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean sales file batch by file batch, resuming from the batches already committed,
     then publish the complete table; readers only ever see a complete run."""
-    return restart.resumable_clean_sales(spark, _lines(spark, source_dir),
-                                         lake_path(spark, "runs", "clean_sales", restart.run_key(source_dir)))
+    from logis.sources.files import fingerprint
+
+    # a run belongs to one version of the input: new or changed files start a new run
+    version = fingerprint(spark, [table_path(source_dir, "mutation_lines")])
+    run = lake_path(spark, "runs", "clean_sales", restart.run_key(source_dir), version)
+    return restart.resumable_clean_sales(spark, _lines(spark, source_dir), run)
 
 
 def upsert_sales_by_mutation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,3 +60,24 @@ def current_pointer(spark: SparkSession, folder: str) -> str | None:
         return reader.readLine()
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times), used
+    to tell one version of an input from the next without reading it."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            digest.update(f"{path}:absent".encode())
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:16]
