@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for jobs that SQL cannot state easily."""
+"""Plain-Python computations that check jobs SQL cannot state easily."""
 
 from __future__ import annotations
 
