@@ -41,9 +41,13 @@ def sales_bronze_rows(lines: DataFrame) -> DataFrame:
 
 
 def write_sales_bronze(rows: DataFrame, path: str) -> None:
-    """One gzip CSV per landed file under ``annee=<year>/landed_file=<path>``; only the files
-    being landed are replaced."""
-    (rows.repartition("annee", "landed_file").write.mode("overwrite")
+    """Gzip CSV parts with a header under ``annee=<year>/landed_file=<path>``; only the files
+    being landed are replaced.
+
+    Every reading task writes its own parts, without a shuffle, so a very large source file is
+    written by many tasks rather than funnelled into one.
+    """
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -48,6 +48,7 @@ def merge_sales(spark: SparkSession, lines: DataFrame, landing_files: DataFrame,
     ensure_checkpoint_dir(spark)
     # materialise the merge so that the buckets can be rewritten while they are being read
     merged = latest_file_lines(combined).checkpoint()
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # each task writes its own parts of the buckets it holds: a hot sale is never one task
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
     return spark.read.parquet(table).select(*OUTPUT_COLUMNS)
