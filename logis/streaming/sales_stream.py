@@ -5,7 +5,7 @@ its own folder, and writes to a sink that gives exactly-once results across rest
 
 * cleaning appends to a parquet file sink (its commit log makes each batch land once);
 * day counts write each batch's partial counts to a folder named after the batch id, so a
-  replayed batch replaces its own partials, then refresh the day table from the partials;
+  replayed batch replaces its own partials, then rebuild the months the batch touched;
 * de-duplication keeps the seen lines in the state store and appends first sightings.
 
 ``trigger_once`` runs the stream over what is available and stops (the default here), which
@@ -47,25 +47,36 @@ def clean_sales_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoi
 
 def daily_counts_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
                         trigger_once: bool = True) -> DataFrame:
-    """Keep ``out`` (lines and distinct sales per district and sale date) up to date."""
+    """Keep ``out`` (lines and distinct sales per district and sale date) up to date.
+
+    Each batch stores its counts per (district, date, sale) under its batch id, partitioned by
+    month of the sale date, then rebuilds the day counts of the months it touched only; a late
+    line updates its own month. Replaying a batch replaces its own partials.
+    """
     partials = f"{out}_partials"
     day_table = f"{out}/table"
+    month = F.coalesce(F.substring("date_mutation", 1, 7), F.lit("-"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("code_arrondissement", "date_mutation", "id_mutation").agg(
-            F.count(F.lit(1)).alias("lines"))
-        part.write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
-        everything = batch.sparkSession.read.parquet(partials)
-        per_sale = everything.groupBy("code_arrondissement", "date_mutation", "id_mutation").agg(
+            F.count(F.lit(1)).alias("lines")).withColumn("month", month)
+        part.write.mode("overwrite").partitionBy("month").parquet(f"{partials}/batch_id={batch_id}")
+        # the months a batch touches are few (recent sales plus the odd late line)
+        touched = [r[0] for r in part.select("month").distinct().collect()]
+        if not touched:
+            return
+        history = batch.sparkSession.read.parquet(partials).where(F.col("month").isin(touched))
+        per_sale = history.groupBy("month", "code_arrondissement", "date_mutation", "id_mutation").agg(
             F.sum("lines").alias("lines"))
-        day = per_sale.groupBy("code_arrondissement", "date_mutation").agg(
+        day = per_sale.groupBy("month", "code_arrondissement", "date_mutation").agg(
             F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("sales"))
-        day.write.mode("overwrite").parquet(day_table)
+        (day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month").parquet(day_table))
 
     kept = clean_sales(lines).select("code_arrondissement", "date_mutation", "id_mutation")
     writer = kept.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     _run(writer, trigger_once)
-    return spark.read.parquet(day_table)
+    return spark.read.parquet(day_table).select("code_arrondissement", "date_mutation", "lines", "sales")
 
 
 def dedup_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
