@@ -474,3 +474,45 @@ SELECT code_arrondissement, annee, rent_rows, mean_ref_rent_m2, sales_lines, med
   mean_ref_rent_m2 * 12.0 / median_prix_m2 AS gross_yield
 FROM r JOIN s USING (code_arrondissement, annee)
 """
+
+
+def _raw_columns():
+    from logis.schemas import (
+        INCOME_RAW_COLUMNS,
+        POPULATION_RAW_COLUMNS,
+        RENT_RAW_COLUMNS,
+        SALES_LINE_COLUMNS,
+        SOCIAL_RAW_COLUMNS,
+    )
+    return [("mutation_lines", SALES_LINE_COLUMNS), ("rent_caps", RENT_RAW_COLUMNS),
+            ("social_programmes", SOCIAL_RAW_COLUMNS), ("commune_population", POPULATION_RAW_COLUMNS),
+            ("iris_income", INCOME_RAW_COLUMNS)]
+
+
+# Unicode white space (the White_Space property), spelled out because RE2's \s is ASCII only.
+_WHITE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
+
+NULL_TOKEN_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE \"{c}\" IN ({_TOKENS})) AS token_count, "
+    f"count(*) FILTER (WHERE length(\"{c}\") > 0 AND regexp_matches(\"{c}\", '^{_WHITE}+$')) AS blank_count "
+    f"FROM {t}"
+    for t, cols in _raw_columns() for c in cols
+)
+
+INFER_CSV_TYPES_SQL = "SELECT table_name, column_name, CASE WHEN present = 0 THEN 'double' " \
+    "WHEN missing = 0 AND bad_int = 0 THEN 'bigint' WHEN bad_dec = 0 THEN 'double' ELSE 'string' END " \
+    "AS inferred_type, missing AS missing_count FROM (" + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE \"{c}\" IS NULL OR \"{c}\" = '') AS missing, "
+        f"count(*) FILTER (WHERE \"{c}\" <> '') AS present, "
+        f"count(*) FILTER (WHERE \"{c}\" <> '' AND NOT regexp_matches(\"{c}\", '^[+-]?\\d+$')) AS bad_int, "
+        f"count(*) FILTER (WHERE \"{c}\" <> '' AND NOT regexp_matches(\"{c}\", "
+        f"'^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')) AS bad_dec "
+        f"FROM {t}"
+        for t, cols in _raw_columns()[1:3] for c in cols
+    ) + ") x"

@@ -75,3 +75,9 @@ INCOME_RENAMES = {
     "DEC_MED21": "revenu_median",
     "DEC_TP6021": "taux_pauvrete",
 }
+
+INCOME_RAW_COLUMNS = [
+    "IRIS", "DEC_PIMP21", "DEC_TP6021", "DEC_INCERT21", "DEC_Q121", "DEC_MED21", "DEC_Q321",
+    "DEC_EQ21", "DEC_D121", "DEC_D221", "DEC_D321", "DEC_D421", "DEC_D621", "DEC_D721",
+    "DEC_D821", "DEC_D921", "DEC_RD21", "DEC_S80S2021", "DEC_GI21",
+]
