@@ -91,3 +91,25 @@ def test_sample_is_reproducible_and_bounded(spark, mid_dir):
         k = taken.get(code, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
     assert a.columns == clean.columns
+
+
+def _key(name):
+    import re
+    import unicodedata
+
+    s = unicodedata.normalize("NFKD", name)
+    s = "".join(ch for ch in s if not unicodedata.combining(ch)).upper()
+    return re.sub(r"\s+", " ", s).strip()
+
+
+def test_street_name_keys(spark, odd_dir):
+    lines = pd.read_parquet(f"{odd_dir}/mutation_lines.parquet", columns=["adresse_nom_voie"])
+    counts = lines.adresse_nom_voie.dropna().value_counts()
+    got = {r.adresse_nom_voie: r for r in jobs.street_name_keys(spark, odd_dir).collect()}
+    assert set(got) == set(counts.index)
+    for name, r in got.items():
+        assert r.line_count == counts[name]
+        assert r.street_key == _key(name)
+        assert _key(r.street_key) == r.street_key
+    # names differing in case, accents or spacing share a key
+    assert _key("  Rue de l'Église ") == _key("RUE DE L'EGLISE")
