@@ -1,4 +1,4 @@
-"""Cleaning rules on small invented rows, including the awkward ones."""
+"""Cleaning rules on small invented rows (made up for the tests), including awkward ones."""
 
 from __future__ import annotations
 
