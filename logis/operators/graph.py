@@ -2,7 +2,8 @@
 
 Nodes carry a label, initially their own id. Each round, every link key (for example a land
 parcel) takes the smallest label of its nodes, and every node the smallest label among its
-keys; rounds repeat until no label changes. Both steps are partial aggregations, so a key
+keys; then every node also takes the label of its label (pointer jumping), which lets labels
+travel along long chains in far fewer rounds. Rounds repeat until no label changes. Both steps are partial aggregations, so a key
 shared by a very large number of nodes is combined map-side. Each round's labels are written
 to the checkpoint folder to keep the plan short and restartable.
 """
@@ -30,8 +31,12 @@ def bipartite_components(links: DataFrame, nodes: DataFrame, node: str, key: str
     for _ in range(max_rounds):
         key_min = links.join(labels, node).groupBy(key).agg(F.min(label).alias("_k"))
         node_min = links.join(key_min, key).groupBy(node).agg(F.min("_k").alias("_n"))
-        updated = labels.join(node_min, node, "left").select(
-            node, F.least(F.col(label), F.coalesce(F.col("_n"), F.col(label))).alias(label)
+        stepped = labels.join(node_min, node, "left").select(
+            node, F.least(F.col(label), F.coalesce(F.col("_n"), F.col(label))).alias(label))
+        # a label is itself a node of the same component: take its label too
+        via = stepped.select(F.col(node).alias("_via"), F.col(label).alias("_jump"))
+        updated = stepped.join(via, stepped[label] == via["_via"], "left").select(
+            node, F.least(F.col(label), F.coalesce(F.col("_jump"), F.col(label))).alias(label)
         ).checkpoint()
         changed = updated.join(labels.withColumnRenamed(label, "_old"), node).where(
             F.col(label) != F.col("_old")).limit(1).count()

@@ -113,3 +113,16 @@ def test_street_name_keys(spark, odd_dir):
         assert _key(r.street_key) == r.street_key
     # names differing in case, accents or spacing share a key
     assert _key("  Rue de l'Église ") == _key("RUE DE L'EGLISE")
+
+
+def test_components_follow_long_chains(spark):
+    from logis.operators.graph import bipartite_components
+
+    # an invented chain of 200 sales, each sharing a parcel with the next
+    n = 200
+    links = [(f"s{i:04d}", f"p{i}") for i in range(n)] + [(f"s{i + 1:04d}", f"p{i}") for i in range(n - 1)]
+    links_df = spark.createDataFrame(links, "m string, p string")
+    nodes = spark.createDataFrame([(f"s{i:04d}",) for i in range(n)] + [("lonely",)], "m string")
+    got = {r.m: r.c for r in bipartite_components(links_df, nodes, "m", "p", label="c").collect()}
+    assert set(got.values()) == {"s0000", "lonely"}
+    assert sum(1 for v in got.values() if v == "s0000") == n
