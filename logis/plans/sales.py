@@ -94,3 +94,22 @@ def rejected_sales(lines: DataFrame) -> DataFrame:
     lines = ensure_columns(lines, SALES_LINE_COLUMNS)
     return (lines.select(*SALES_LINE_COLUMNS, rejection_reason().alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def clean_sales_files(spark, folder: str, pattern: str = "dvf_paris_*.csv.gz") -> DataFrame | None:
+    """Clean the yearly sales files of ``folder`` (gzip CSV, headers that may differ per file).
+
+    Files are listed by ``pattern``; each file's header is read from its first line, files are
+    read per header and unioned by name, and the year comes from each file name. Returns None
+    (nothing to write) when no file matches or the folder is missing.
+    """
+    from logis.sources.csv import file_header, list_files, scan_files_by_header
+
+    files = list_files(spark, folder, pattern)
+    lines = scan_files_by_header(spark, [(p, file_header(spark, p)) for p in files])
+    if lines is None:
+        return None
+    bad = lines.where(F.col("annee").isNull()).select("source_file").distinct().limit(10).collect()
+    if bad:
+        raise ValueError("sales file names without a year: " + ", ".join(r[0] for r in bad))
+    return clean_sales(lines)

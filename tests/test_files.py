@@ -116,3 +116,16 @@ def test_geojson_files_are_read_whole(spark, small_dir):
         fh.write(body)
     feats = reduce_features(explode_features(read_documents(spark, folder)))
     assert feats.count() == 21
+
+
+def test_clean_sales_from_yearly_files(spark):
+    from logis.plans.sales import clean_sales_files
+
+    folder = tempfile.mkdtemp(prefix="dvf-files-")
+    cols = ["id_mutation", "date_mutation", "nature_mutation", "valeur_fonciere", "code_postal",
+            "type_local", "surface_reelle_bati"]
+    _write_gz(folder, "dvf_paris_2021.csv.gz", cols, [["2021-1", "2020-12-31", "Vente", "100000", "75001", "Maison", "50"]])
+    _write_gz(folder, "dvf_paris_2022.csv.gz", list(reversed(cols)), [["40", "Appartement", "75002", "200000", "Vente", "2022-01-02", "2022-1"]])
+    got = {r.id_mutation: (r.annee, r.prix_m2, r.code_arrondissement) for r in clean_sales_files(spark, folder).collect()}
+    assert got == {"2021-1": (2021, 2000.0, "75001"), "2022-1": (2022, 5000.0, "75002")}
+    assert clean_sales_files(spark, os.path.join(folder, "absent")) is None
