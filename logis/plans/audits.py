@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logis.functions import file_name, is_blank, is_null_token, to_int, to_number, to_number_comma
+from logis.functions import file_name, is_blank, is_null_token, to_number, to_number_comma
 from logis.schemas import SALES_RAW_COLUMNS
 
 INT_TEXT = r"^[+-]?\d+$"
@@ -137,6 +137,3 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.select("table_name", "column_name", inferred.alias("inferred_type"),
                       F.col("missing").alias("missing_count"))
 
-
-__all__ = ["infer_types", "null_token_census", "number_parse_audit", "profile_sales_files",
-           "schema_drift", "to_int"]
