@@ -20,6 +20,7 @@ from logis.plans import pipelines
 from logis.plans import restart
 from logis.plans import upsert
 from logis.operators.graph import bipartite_components
+from logis.operators.partitioning import spread
 from logis.plans import audits as aud
 from logis.plans import districts as dst
 from logis.plans import income_analysis as inca
@@ -58,7 +59,7 @@ def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     if lines.isEmpty():
         return spark.createDataFrame([], SILVER_SALES_SCHEMA)
     path = lake_path(spark, "silver", "sales")
-    rows = write_counted(sls.clean_sales(lines), path)
+    rows = write_counted(sls.clean_sales(spread(lines)), path)
     profile = profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), lines)
     write_parquet(profile, lake_path(spark, "reports", "clean_sales", "files"))
     write_report(spark, [{"table": "sales", "rows": rows, "columns": len(sls.SILVER_SALES_COLUMNS)}],
@@ -431,7 +432,7 @@ def land_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
     path = lake_path(spark, "bronze", "dvf")
     if lines.isEmpty():
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in lnd.SALES_RAW_COLUMNS) + ", annee int")
-    lnd.write_sales_bronze(lnd.sales_bronze_rows(lines), path)
+    lnd.write_sales_bronze(lnd.sales_bronze_rows(spread(lines)), path)
     # the store may hold other files landed earlier; return the files of this landing
     landed_now = lines.select(F.col("source_file").alias("landed_file")).distinct()
     return (lnd.read_sales_bronze(spark, path).join(landed_now, "landed_file", "left_semi")
