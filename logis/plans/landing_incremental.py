@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logis.operators.partitioning import spread
 from logis.plans import landing as lnd
 from logis.sources.files import exists
 
@@ -33,7 +34,7 @@ def land_new_sales_files(spark: SparkSession, lines: DataFrame, landing_files: D
     new_lines = lines.where(F.col("source_file").isin(new_files))
     lnd.check_sales_file_names(new_lines)
     if not new_lines.isEmpty():
-        lnd.write_sales_bronze(lnd.sales_bronze_rows(new_lines), data_path)
+        lnd.write_sales_bronze(lnd.sales_bronze_rows(spread(new_lines)), data_path)
     counts = new_lines.groupBy(F.col("source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("line_count"))
     files = spark.createDataFrame([(f,) for f in new_files], "file_path string")
     record = files.join(counts, "file_path", "left").select(
