@@ -32,10 +32,18 @@ def is_null_token(c) -> Column:
     return as_col(c).isin(NULL_TOKENS)
 
 
+# The Unicode White_Space characters (tab to carriage return, space, next line, no-break space,
+# ogham space, the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space).
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def is_blank(c) -> Column:
     """True when a non-empty cell holds only white space, no-break space included."""
     c = as_col(c)
-    return (F.length(c) > 0) & c.rlike(r"(?U)^\s+$")
+    return (F.length(c) > 0) & (F.translate(c, WHITE_SPACE, "") == "")
 
 
 def file_name(path) -> Column:

@@ -1,5 +1,6 @@
 """Audits of the raw tables: file profiles, header drift, null-like tokens, number parsing and
-type inference. Each audit reads every row once, computing all its columns in one aggregation.
+type inference. Each audit reads every row once; cell audits unpivot the cells and group them
+by column name in one aggregation.
 """
 
 from __future__ import annotations
@@ -10,20 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logis.functions import file_name, is_blank, is_null_token, to_number, to_number_comma
+from logis.operators.partitioning import spread
 from logis.schemas import SALES_RAW_COLUMNS
 
 INT_TEXT = r"^[+-]?\d+$"
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _unpivot(agg_row: DataFrame, table: str, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn one wide aggregate row (``<column>__<field>``) into one row per column."""
-    structs = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                 *[F.col(f"`{c}__{f}`").alias(f) for f in fields])
+def _melt(df: DataFrame, table: str, columns: Sequence[str], flags: Mapping[str, bool] | None = None) -> DataFrame:
+    """One row per (row, column): ``table_name``, ``column_name``, the cell as text ``v`` and,
+    when ``flags`` is given, a per-column boolean ``flag``. Spread over every core first."""
+    flags = flags or {}
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"),
+                 F.lit(bool(flags.get(c, False))).alias("flag"))
         for c in columns
-    ]
-    return agg_row.select(F.inline(F.array(*structs)))
+    ])
+    return spread(df).select(F.explode(cells).alias("_c")).select(
+        F.lit(table).alias("table_name"), "_c.column_name", "_c.v", "_c.flag")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def profile_sales_files(landing_files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,25 +64,21 @@ def schema_drift(landing_files: DataFrame, expected: Sequence[str] = SALES_RAW_C
 
 
 def null_token_census(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per text column: rows, true nulls, null-like tokens and white-space-only cells."""
-    parts = []
-    fields = ["row_count", "null_count", "token_count", "blank_count"]
-    for name, df in tables.items():
-        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-        aggs = []
-        for c in cols:
-            col = F.col(f"`{c}`")
-            aggs += [
-                F.count(F.lit(1)).alias(f"{c}__row_count"),
-                F.count_if(col.isNull()).alias(f"{c}__null_count"),
-                F.count_if(is_null_token(col)).alias(f"{c}__token_count"),
-                F.count_if(is_blank(col)).alias(f"{c}__blank_count"),
-            ]
-        parts.append(_unpivot(df.agg(*aggs), name, cols, fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per text column: rows, true nulls, null-like tokens and white-space-only cells.
+
+    Cells are unpivoted and grouped by column name, a partial aggregation with at most one
+    partial row per column and task."""
+    cells = _union([
+        _melt(df, name, [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"])
+        for name, df in tables.items()
+    ])
+    v = F.col("v")
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(v.isNull()).alias("null_count"),
+        F.count_if(is_null_token(v)).alias("token_count"),
+        F.count_if(is_blank(v)).alias("blank_count"),
+    )
 
 
 # Columns the cleaning jobs parse as numbers, with the rule each uses (comma repair or not).
@@ -90,20 +98,12 @@ PARSED_COLUMNS: dict[str, list[tuple[str, bool]]] = {
 def number_parse_audit(tables: Mapping[str, DataFrame],
                        columns: Mapping[str, list[tuple[str, bool]]] = PARSED_COLUMNS) -> DataFrame:
     """Per parsed column: non-null cells, cells that parse and cells that do not."""
-    parts = []
-    for name, cols in columns.items():
-        df = tables[name]
-        aggs = []
-        for c, comma in cols:
-            parsed: Column = to_number_comma(c) if comma else to_number(c)
-            aggs += [F.count(F.col(c)).alias(f"{c}__non_null"),
-                     F.count(parsed).alias(f"{c}__parsed")]
-        wide = df.agg(*aggs)
-        parts.append(_unpivot(wide, name, [c for c, _ in cols], ["non_null", "parsed"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("unparseable", F.col("non_null") - F.col("parsed"))
+    cells = _union([_melt(tables[name], name, [c for c, _ in cols], dict(cols))
+                    for name, cols in columns.items()])
+    parsed = F.when(F.col("flag"), to_number_comma("v")).otherwise(to_number("v"))
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count("v").alias("non_null"), F.count(parsed).alias("parsed"),
+    ).withColumn("unparseable", F.col("non_null") - F.col("parsed"))
 
 
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -112,28 +112,18 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     bigint: no missing cell and every value an integer; double: every present value a plain
     decimal number (or no value present at all); string otherwise. Empty cells are missing.
     """
-    parts = []
-    fields = ["missing", "present", "bad_int", "bad_dec"]
-    for name, df in tables.items():
-        cols = df.columns
-        aggs = []
-        for c in cols:
-            col = F.col(f"`{c}`").cast("string")
-            present = col.isNotNull() & (col != "")
-            aggs += [
-                F.count_if(~present | col.isNull()).alias(f"{c}__missing"),
-                F.count_if(present).alias(f"{c}__present"),
-                F.count_if(present & ~col.rlike(INT_TEXT)).alias(f"{c}__bad_int"),
-                F.count_if(present & ~col.rlike(DECIMAL_TEXT)).alias(f"{c}__bad_dec"),
-            ]
-        parts.append(_unpivot(df.agg(*aggs), name, cols, fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    cells = _union([_melt(df, name, df.columns) for name, df in tables.items()])
+    v = F.col("v")
+    present = v.isNotNull() & (v != "")
+    counts = cells.groupBy("table_name", "column_name").agg(
+        F.count_if(~present | v.isNull()).alias("missing"),
+        F.count_if(present).alias("present"),
+        F.count_if(present & ~v.rlike(INT_TEXT)).alias("bad_int"),
+        F.count_if(present & ~v.rlike(DECIMAL_TEXT)).alias("bad_dec"),
+    )
     inferred = (F.when(F.col("present") == 0, "double")
                 .when((F.col("missing") == 0) & (F.col("bad_int") == 0), "bigint")
                 .when(F.col("bad_dec") == 0, "double")
                 .otherwise("string"))
-    return out.select("table_name", "column_name", inferred.alias("inferred_type"),
-                      F.col("missing").alias("missing_count"))
-
+    return counts.select("table_name", "column_name", inferred.alias("inferred_type"),
+                         F.col("missing").alias("missing_count"))
