@@ -42,10 +42,15 @@ from logis.sources.tables import read_table, table_path
 from logis.streaming import sales_stream as stream
 
 
-def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def _raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "mutation_lines")
 
 
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales lines, spread over every core when the table has fewer splits than cores."""
+    return spread(_raw_lines(spark, source_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Cleaning (raw -> silver)
 # ---------------------------------------------------------------------------------------------
@@ -55,12 +60,12 @@ def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
     No raw line means nothing is written and an empty result.
     """
-    lines = _lines(spark, source_dir)
-    if lines.isEmpty():
+    raw = _raw_lines(spark, source_dir)
+    if raw.isEmpty():
         return spark.createDataFrame([], SILVER_SALES_SCHEMA)
     path = lake_path(spark, "silver", "sales")
-    rows = write_counted(sls.clean_sales(spread(lines)), path)
-    profile = profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), lines)
+    rows = write_counted(sls.clean_sales(spread(raw)), path)
+    profile = profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), raw)
     write_parquet(profile, lake_path(spark, "reports", "clean_sales", "files"))
     write_report(spark, [{"table": "sales", "rows": rows, "columns": len(sls.SILVER_SALES_COLUMNS)}],
                  "table string, rows long, columns int", "reports", "clean_sales", "shape")
@@ -179,12 +184,12 @@ def sales_rooms_mix_by_district(spark: SparkSession, source_dir: str) -> DataFra
 
 def district_code_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postal code to official commune code pairs observed in the sales register."""
-    return sa.district_code_crosswalk(_lines(spark, source_dir))
+    return sa.district_code_crosswalk(_raw_lines(spark, source_dir))
 
 
 def sales_late_dated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw sale lines dated in another year than their yearly file."""
-    return sa.late_dated_lines(_lines(spark, source_dir))
+    return sa.late_dated_lines(_raw_lines(spark, source_dir))
 
 
 def sales_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,7 +204,7 @@ def street_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_distinct_mutations_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and estimated distinct sales per postal code and file year."""
-    return sa.distinct_mutations_approx(_lines(spark, source_dir))
+    return sa.distinct_mutations_approx(_raw_lines(spark, source_dir))
 
 
 def sales_price_m2_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -397,7 +402,7 @@ def _raw_tables(spark, source_dir, names):
 
 def profile_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each landed sales file's header and number of lines."""
-    return profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), _lines(spark, source_dir))
+    return profile_sales_files_plan(read_table(spark, source_dir, "landing_files"), _raw_lines(spark, source_dir))
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -427,7 +432,7 @@ def infer_csv_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every raw sales file as gzip CSV in ``bronze/dvf/annee=<year>/``."""
-    lines = _lines(spark, source_dir)
+    lines = _raw_lines(spark, source_dir)
     lnd.check_sales_file_names(lines)
     path = lake_path(spark, "bronze", "dvf")
     if lines.isEmpty():
@@ -448,7 +453,7 @@ def land_sales_new_files(spark: SparkSession, source_dir: str, store: str | None
     import uuid
 
     store = store or lake_path(spark, "bronze_stores", uuid.uuid4().hex)
-    return lnd_inc.land_new_sales_files(spark, _lines(spark, source_dir),
+    return lnd_inc.land_new_sales_files(spark, _raw_lines(spark, source_dir),
                                         read_table(spark, source_dir, "landing_files"), store)
 
 
@@ -513,7 +518,7 @@ def resume_clean_sales_after_stop(spark: SparkSession, source_dir: str) -> DataF
     # a run belongs to one version of the input: new or changed files start a new run
     version = fingerprint(spark, [table_path(source_dir, "mutation_lines")])
     run = lake_path(spark, "runs", "clean_sales", restart.run_key(source_dir), version)
-    return restart.resumable_clean_sales(spark, _lines(spark, source_dir), run)
+    return restart.resumable_clean_sales(spark, _raw_lines(spark, source_dir), run)
 
 
 def upsert_sales_by_mutation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -528,7 +533,7 @@ def export_silver_sales_parquet(spark: SparkSession, source_dir: str) -> DataFra
     path = lake_path(spark, "gold", "sales_by_year")
     write_parquet(_clean_sales(spark, source_dir), path, partition_by=["annee"], dynamic=True)
     # years absent from this run keep their earlier partitions; return the years written now
-    years_now = _lines(spark, source_dir).select(year_from_file_name("source_file").alias("annee")).distinct()
+    years_now = _raw_lines(spark, source_dir).select(year_from_file_name("source_file").alias("annee")).distinct()
     return (spark.read.parquet(path).join(years_now, "annee", "left_semi")
             .select(*sls.SILVER_SALES_COLUMNS))
 

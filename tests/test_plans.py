@@ -10,12 +10,28 @@ def _plan(df) -> str:
 
 
 def test_clean_sales_pushes_filters_and_does_not_shuffle(spark, small_dir):
-    plan = _plan(jobs._clean_sales(spark, small_dir))
+    from logis.plans.sales import clean_sales
+
+    plan = _plan(clean_sales(jobs._raw_lines(spark, small_dir)))
     assert "PushedFilters" in plan and "EqualTo(nature_mutation,Vente)" in plan
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_spread_only_rebalances_under_split_inputs(spark, small_dir):
+    from logis.operators.partitioning import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one_split = jobs._raw_lines(spark, small_dir)
+    assert one_split.rdd.getNumPartitions() < cores
+    spread_plan = _plan(spread(one_split))
+    assert "RoundRobinPartitioning" in spread_plan and "hashpartitioning" not in spread_plan
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    # filters still reach the scan below the rebalancing
+    assert "EqualTo(nature_mutation,Vente)" in _plan(jobs._clean_sales(spark, small_dir))
+
+
 def test_clean_income_does_not_shuffle(spark, small_dir):
     plan = _plan(jobs._clean_income(spark, small_dir))
     assert "Exchange" not in plan and "StringStartsWith(IRIS,751)" in plan
