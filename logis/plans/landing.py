@@ -44,10 +44,10 @@ def write_sales_bronze(rows: DataFrame, path: str) -> None:
     """Gzip CSV parts with a header under ``annee=<year>/landed_file=<path>``; only the files
     being landed are replaced.
 
-    Every reading task writes its own parts, without a shuffle, so a very large source file is
-    written by many tasks rather than funnelled into one.
+    Rows are rebalanced by year and file: a file normally ends up as one part, and adaptive
+    execution splits a very large file over several tasks instead of funnelling it into one.
     """
-    (rows.write.mode("overwrite")
+    (rows.hint("rebalance", "annee", "landed_file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

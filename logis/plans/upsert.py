@@ -35,7 +35,8 @@ def latest_file_lines(rows: DataFrame) -> DataFrame:
 def merge_sales(spark: SparkSession, lines: DataFrame, landing_files: DataFrame, table: str) -> DataFrame:
     landed = landing_files.select(F.col("file_path").alias("source_file"), "landed_at")
     incoming = lines.join(landed, "source_file", "left").select(*OUTPUT_COLUMNS).withColumn("bucket", _bucket())
-    if exists(spark, table):
+    existing = exists(spark, table)
+    if existing:
         current = spark.read.parquet(table)
         touched = incoming.select("bucket").distinct()
         files = incoming.select("source_file").distinct()
@@ -45,10 +46,13 @@ def merge_sales(spark: SparkSession, lines: DataFrame, landing_files: DataFrame,
         combined = kept.unionByName(incoming)
     else:
         combined = incoming
-    ensure_checkpoint_dir(spark)
-    # materialise the merge so that the buckets can be rewritten while they are being read
-    merged = latest_file_lines(combined).checkpoint()
-    # each task writes its own parts of the buckets it holds: a hot sale is never one task
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = latest_file_lines(combined)
+    if existing:
+        # materialise the merge so that the buckets can be rewritten while they are being read
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint()
+    # rebalance by bucket: about one file per bucket, and adaptive execution splits a bucket
+    # that holds a hot sale over several tasks
+    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
     return spark.read.parquet(table).select(*OUTPUT_COLUMNS)

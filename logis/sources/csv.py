@@ -87,9 +87,9 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False, compression: s
 
 
 def sink_csv_by_year(df: DataFrame, path: str, year_col: str = "annee") -> None:
-    """One gzip CSV folder per year; only the years present are replaced. Each task writes
-    its own parts, so a year holding most rows is still written in parallel."""
-    (df.write.mode("overwrite")
+    """One gzip CSV folder per year; only the years present are replaced. Rows are rebalanced
+    by year, so a year holding most rows is split over several tasks by adaptive execution."""
+    (df.hint("rebalance", year_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").options(**_WRITE)
        .option("compression", "gzip").partitionBy(year_col).csv(path))
 
