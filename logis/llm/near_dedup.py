@@ -69,7 +69,7 @@ def sample_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             if len(found.text):
                 for i, keys in zip(*_samples(found, weight, draws)):
                     bands[i] = keys.view(np.int64)
-            total = np.bincount(found.text, weight, minlength=len(batch))
+            total = np.bincount(found.text, weight, minlength=len(batch)).astype(float)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(total), pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "text_key", "total", "bands"])
