@@ -3,8 +3,10 @@
 Every distinct text gets samples of its shingles, drawn so that two texts draw the same sample
 with a probability equal to their weighted Jaccard similarity (improved consistent weighted
 sampling). Bands of samples are bucket keys. In a bucket every text is compared with the first
-one, which ties a large group of copies together with one comparison per text; only texts of
-one bucket that are still in different groups after that are compared pair by pair. Similar
+one, which ties a large group of copies together with one comparison per text. Where a bucket
+still holds different groups after that, its texts meet again in the finer buckets of two bands
+together, and are compared with the first text of the lowest and of the highest group there.
+The number of comparisons so follows the number of texts, whatever the size of a bucket. Similar
 pairs are verified on their exact weights and joined into classes.
 """
 
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logis.llm.hashing import blocks, mix
@@ -56,8 +58,8 @@ def _samples(found: Shingles, weight: np.ndarray, draws: list) -> tuple[np.ndarr
 
 
 def sample_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """doc_id, text_key (digest of the text), total (sum of its shingle weights) and bands of
-    every document; a text without words has no bands."""
+    """doc_id, text_key (digest of the text) and bands of every document; a text without words has
+    no bands."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +71,13 @@ def sample_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             if len(found.text):
                 for i, keys in zip(*_samples(found, weight, draws)):
                     bands[i] = keys.view(np.int64)
-            total = np.bincount(found.text, weight, minlength=len(batch)).astype(float)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(total), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "total", "bands"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "bands"])
 
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long"), F.md5(text.cast("binary")).alias("text_key"), text.alias("text")).mapInArrow(
-        sample, "doc_id long, text_key string, total double, bands array<long>")
+        sample, "doc_id long, text_key string, bands array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
@@ -95,6 +96,12 @@ def verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity
         check, "a long, b long")
 
 
+def _pairs_of(buckets: Column) -> Column:
+    """A key for every two of a text's bucket keys."""
+    return F.flatten(F.transform(buckets, lambda x, i: F.transform(
+        F.filter(buckets, lambda y, k: k > i), lambda y: F.xxhash64(x, y))))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id and class_id, the lowest doc_id of its near-duplicate class.
 
@@ -105,8 +112,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     weights = rarity(docs)
     sampled = stored(sample_bands(docs, weights))
     distinct = stored(sampled.groupBy("text_key").agg(
-        F.min("doc_id").alias("a"), F.first("total").alias("total"), F.first("bands").alias("bands")))
-    members = distinct.select("a", "total", F.explode("bands").alias("bucket"))
+        F.min("doc_id").alias("a"), F.first("bands").alias("bands")))
+    members = distinct.select("a", F.explode("bands").alias("bucket"))
     leaders = (members.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     buckets = stored(members.join(leaders, "bucket"))
@@ -117,16 +124,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     ends = lambda pairs: pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), "b"))
     groups = bipartite_components(ends(links), nodes.withColumnRenamed("doc_id", "a"), "a", "b", "class_id")
 
-    # texts that share a bucket but not yet a class; their weights allow the similarity
-    open_ = buckets.select("bucket", "a", "total").join(groups, "a")
+    # texts that share a bucket but not yet a class meet again where two of their buckets agree
+    open_ = buckets.select("bucket", "a").join(groups, "a")
     split = open_.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    open_ = open_.join(split.select("bucket"), "bucket")
-    other = open_.select("bucket", F.col("a").alias("b"), F.col("total").alias("total_b"), F.col("class_id").alias("class_b"))
-    rest = (open_.join(other, "bucket").where(
-        (F.col("class_id") < F.col("class_b"))
-        & (F.least("total", "total_b") >= similarity * 0.999 * F.greatest("total", "total_b")))
-        .select("a", "b", "class_id", "class_b").distinct())
-    more = stored(verified(rest.select("a", "b"), texts, weights, similarity))
+    finer = stored(open_.join(split.select("bucket"), "bucket").groupBy("a", "class_id")
+                   .agg(F.sort_array(F.collect_set("bucket")).alias("b")).where("size(b) > 1")
+                   .select("a", "class_id", F.explode(_pairs_of(F.col("b"))).alias("bucket")))
+    ends_of = finer.groupBy("bucket").agg(F.min(F.struct("class_id", "a")).alias("low"),
+                                          F.max(F.struct("class_id", "a")).alias("high")).where("low.class_id < high.class_id")
+    rest = (finer.join(ends_of, "bucket").select("a", "class_id", F.explode(F.array("low", "high")).alias("other"))
+            .where("class_id != other.class_id")
+            .select(F.least("a", "other.a").alias("a"), F.greatest("a", "other.a").alias("b")).distinct())
+    more = stored(verified(rest, texts, weights, similarity))
     if more.limit(1).count():
         groups = bipartite_components(ends(links).union(ends(more)), nodes.withColumnRenamed("doc_id", "a"), "a", "b", "class_id")
     classes = distinct.select("text_key", "a").join(groups, "a", "left").select(
