@@ -19,8 +19,8 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind, all spans, and a digest of the spans that
     fixed patterns find."""
     found = pii.personal_data(read_table(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in pii.KINDS]
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.span_text(F.col("base_spans")), 256).alias("base_sha256"),
                         pii.span_text(F.col("spans")).alias("spans"))
 
