@@ -24,6 +24,7 @@ BUCKETS = 1 << 16
 TRUSTED_SAMPLE = 20_000
 #: Documents whose mean log ratio is lower are rejected.
 MIN_SCORE = -0.15
+PSEUDO_COUNT = 5
 MIN_WORDS = 20
 #: Rejected when more than this percentage of the words lies in repeated passages.
 MAX_REPEATED_PERCENT = 30
@@ -45,7 +46,8 @@ def _ngram_buckets(hashes: Column, buckets: int) -> Column:
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
                   trusted_sample: int = TRUSTED_SAMPLE) -> list[float]:
-    """log(p_trusted / p_raw) of every bucket, both smoothed by one count per bucket.
+    """log(p_trusted / p_raw) of every bucket. ``PSEUDO_COUNT`` n-grams shared out as in the raw corpus
+    are added to the trusted ones, so rare n-grams weigh next to nothing.
 
     ``trusted`` lists doc_ids. At most ``trusted_sample`` of them, picked by a hash of the id,
     define the target; raw counts cover all of ``docs``. Without trusted text every weight is 0.
@@ -59,11 +61,9 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target")).collect()
     raw, target = sum(r["raw"] for r in counts), sum(r["target"] for r in counts)
     weights = [0.0] * buckets
-    if target:
-        unseen = math.log((raw + buckets) / (target + buckets))
-        weights = [unseen] * buckets
-        for r in counts:
-            weights[r["bucket"]] = math.log((r["target"] + 1) / (r["raw"] + 1)) + unseen
+    for r in counts if target else []:
+        expected = r["raw"] * target / raw
+        weights[r["bucket"]] = math.log((r["target"] + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
     return weights
 
 
