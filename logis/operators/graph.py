@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from logis.config import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def bipartite_components(links: DataFrame, nodes: DataFrame, node: str, key: str,
-                         label: str = "component", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         label: str = "component") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``links`` holds (node, key) pairs; two nodes are connected when they share a key, and
@@ -28,7 +26,7 @@ def bipartite_components(links: DataFrame, nodes: DataFrame, node: str, key: str
     ensure_checkpoint_dir(nodes.sparkSession)
     links = links.select(node, key).where(F.col(key).isNotNull()).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn(label, F.col(node)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = links.join(labels, node).groupBy(key).agg(F.min(label).alias("_k"))
         node_min = links.join(key_min, key).groupBy(node).agg(F.min("_k").alias("_n"))
         stepped = labels.join(node_min, node, "left").select(
@@ -43,4 +41,3 @@ def bipartite_components(links: DataFrame, nodes: DataFrame, node: str, key: str
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

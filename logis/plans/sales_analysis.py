@@ -197,8 +197,16 @@ def price_m2_quantiles_approx(clean: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def sample_per_district(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each clean sale line is kept independently with ``fraction``."""
-    return clean.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each clean sale line is kept independently with ``fraction``.
+
+    A hash of the seed, the line's content and its copy number decides, so the sample does not
+    depend on how the input is partitioned.
+    """
+    content = F.xxhash64(*clean.columns)
+    copy = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
+    draw = F.pmod(F.xxhash64("_content", "_copy", F.lit(seed)), F.lit(1_000_000))
+    return (clean.withColumn("_content", content).withColumn("_copy", copy)
+            .where(draw < round(fraction * 1_000_000)).drop("_content", "_copy"))
 
 
 def heavy_hitter_streets(clean: DataFrame, top: int = 100) -> DataFrame:

@@ -33,48 +33,17 @@ RENT_RAW_COLUMNS = [
     "annee", "id_zone", "id_quartier", "nom_quartier", "piece", "epoque", "meuble_txt", "ref",
     "max", "min", "ville", "code_grand_quartier", "geo_shape", "geo_point_2d",
 ]
-RENT_RENAMES = {
-    "piece": "nombre_pieces",
-    "meuble_txt": "type_location",
-    "ref": "loyer_reference_m2",
-    "max": "loyer_max_m2",
-    "min": "loyer_min_m2",
-    "code_grand_quartier": "code_quartier",
-}
 
 SOCIAL_RAW_COLUMNS = [
     "id_livraison", "adresse_programme", "code_postal", "ville", "annee", "nb_logmt_total",
     "nb_plai", "nb_plus", "nb_pluscd", "nb_pls", "mode_real", "arrdt", "nature_programme", "bs",
     "geo_point_2d",
 ]
-SOCIAL_RENAMES = {
-    "id_livraison": "id_programme",
-    "adresse_programme": "adresse",
-    "nb_logmt_total": "nb_logements_total",
-    "nb_plai": "nb_logements_plai",
-    "nb_plus": "nb_logements_plus",
-    "nb_pluscd": "nb_logements_pluscd",
-    "nb_pls": "nb_logements_pls",
-    "mode_real": "mode_realisation",
-    "arrdt": "arrondissement",
-}
 
 POPULATION_RAW_COLUMNS = [
     "geo_year", "reg_code", "reg_name", "dep_code", "dep_name", "com_arm_code", "com_arm_name",
     "com_arm_pop_mun", "com_arm_pop_cap", "com_arm_pop_tot",
 ]
-POPULATION_RENAMES = {
-    "com_arm_code": "code_arrondissement",
-    "com_arm_name": "nom_arrondissement",
-    "com_arm_pop_mun": "population",
-    "geo_year": "annee",
-}
-
-INCOME_RENAMES = {
-    "IRIS": "code_iris",
-    "DEC_MED21": "revenu_median",
-    "DEC_TP6021": "taux_pauvrete",
-}
 
 INCOME_RAW_COLUMNS = [
     "IRIS", "DEC_PIMP21", "DEC_TP6021", "DEC_INCERT21", "DEC_Q121", "DEC_MED21", "DEC_Q321",

@@ -15,16 +15,21 @@ FEATURE_COLLECTION_SCHEMA = (
 )
 
 
+#: One whole JSON value by its outer shape. Spark's parsers ignore what follows the first value.
+_WHOLE_VALUE = (r"(?s)^\s*(?:\{.*\}|\[.*\]|\"(?:[^\"\\]|\\.)*+\"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+                r"|true|false|null)\s*$")
+
+
 def parse_feature_collection(body) -> Column:
     """Parse a FeatureCollection body; null when the text is not JSON or has no features."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, FEATURE_COLLECTION_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(body.rlike(_WHOLE_VALUE), F.from_json(body, FEATURE_COLLECTION_SCHEMA, {"mode": "PERMISSIVE"}))
 
 
 def is_json(body) -> Column:
     """True when the whole text parses as one JSON value."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body).isNotNull() | (F.trim(body) == "null")
+    return body.rlike(_WHOLE_VALUE) & (F.try_parse_json(body).isNotNull() | (F.trim(body) == "null"))
 
 
 def explode_features(docs: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:
