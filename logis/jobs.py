@@ -7,11 +7,13 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.config import lake_path
-from logis.functions import year_from_file_name
+from logis.config import ensure_checkpoint_dir, lake_path
 from logis.operators.graph import bipartite_components
 from logis.operators.partitioning import spread
 from logis.plans import audits as aud
@@ -35,15 +37,17 @@ from logis.plans import social_analysis as soa
 from logis.plans import spatial as spa
 from logis.plans import upsert
 from logis.plans.audits import profile_sales_files as profile_sales_files_plan
-from logis.schemas import SILVER_SALES_SCHEMA
+from logis.schemas import SALES_LINE_COLUMNS, SILVER_SALES_SCHEMA
+from logis.sources.files import current_pointer, fingerprint, publish_pointer
 from logis.sources.geojson import sink_text
 from logis.sources.lake import store_table, write_counted, write_parquet, write_report
-from logis.sources.tables import read_table, table_path
+from logis.sources.tables import read_table, read_text_table, table_path
 from logis.streaming import sales_stream as stream
 
 
 def _raw_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "mutation_lines")
+    """The raw sales lines; a source without sales has none."""
+    return read_text_table(spark, source_dir, "mutation_lines", SALES_LINE_COLUMNS)
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,21 +78,20 @@ def clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_rent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean rent caps of the city into ``silver/rent``, sorted by year, zone and quarter."""
-    out = store_table(spark, rnt.clean_rent(read_table(spark, source_dir, "rent_caps")), "silver", "rent")
+    out = store_table(spark, _clean_rent(spark, source_dir), "silver", "rent")
     return out.orderBy(*[F.asc_nulls_last(k) for k in ("annee", "id_zone", "id_quartier")])
 
 
 def clean_social(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean social housing programmes of the city into ``silver/social``."""
-    out = store_table(spark, soc.clean_social(read_table(spark, source_dir, "social_programmes")),
+    out = store_table(spark, soc.clean_social(read_table(spark, source_dir, "social_programmes"), sort=False),
                       "silver", "social")
     return out.orderBy(*[F.asc_nulls_last(k) for k in ("annee", "code_arrondissement")])
 
 
 def clean_population(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean district population per year into ``silver/population``."""
-    out = store_table(spark, pop.clean_population(read_table(spark, source_dir, "commune_population")),
-                      "silver", "population")
+    out = store_table(spark, _clean_population(spark, source_dir), "silver", "population")
     return out.orderBy(*[F.asc_nulls_last(k) for k in ("annee", "code_arrondissement")])
 
 
@@ -447,12 +450,10 @@ def land_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_sales_new_files(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Land only the sales files not yet recorded in ``store``'s record of landed files.
 
-    Returns the lines landed by this run. Without ``store`` the landing goes to a new, empty
-    store of its own (a first landing).
+    Returns the lines landed by this run, none when every file is known. Without ``store`` each
+    source folder has a store of its own in the lake.
     """
-    import uuid
-
-    store = store or lake_path(spark, "bronze_stores", uuid.uuid4().hex)
+    store = store or lake_path(spark, "bronze_stores", restart.run_key(source_dir))
     return lnd_inc.land_new_sales_files(spark, _raw_lines(spark, source_dir),
                                         read_table(spark, source_dir, "landing_files"), store)
 
@@ -513,8 +514,6 @@ def clean_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 def resume_clean_sales_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean sales file batch by file batch, resuming from the batches already committed,
     then publish the complete table; readers only ever see a complete run."""
-    from logis.sources.files import fingerprint
-
     # a run belongs to one version of the input: new or changed files start a new run
     version = fingerprint(spark, [table_path(source_dir, "mutation_lines")])
     run = lake_path(spark, "runs", "clean_sales", restart.run_key(source_dir), version)
@@ -529,13 +528,16 @@ def upsert_sales_by_mutation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_silver_sales_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean sales as parquet partitioned by year in ``gold/sales_by_year``."""
-    path = lake_path(spark, "gold", "sales_by_year")
-    write_parquet(_clean_sales(spark, source_dir), path, partition_by=["annee"], dynamic=True)
-    # years absent from this run keep their earlier partitions; return the years written now
-    years_now = _raw_lines(spark, source_dir).select(year_from_file_name("source_file").alias("annee")).distinct()
-    return (spark.read.parquet(path).join(years_now, "annee", "left_semi")
-            .select(*sls.SILVER_SALES_COLUMNS))
+    """Clean sales as parquet partitioned by year below ``gold/sales_by_year``.
+
+    Every run writes a folder of its own and publishes it when complete, so readers that follow
+    the published pointer never see a mixture of two runs.
+    """
+    table = lake_path(spark, "gold", "sales_by_year")
+    path = f"{table}/{uuid.uuid4().hex}"
+    write_parquet(_clean_sales(spark, source_dir), path, partition_by=["annee"])
+    publish_pointer(spark, table, path)
+    return spark.read.schema(SILVER_SALES_SCHEMA).parquet(path).select(*sls.SILVER_SALES_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -575,27 +577,27 @@ def sales_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 # Models
 # ---------------------------------------------------------------------------------------------
 
-def _price_model(spark: SparkSession, source_dir: str, retrain: bool = False):
-    from pyspark.ml import PipelineModel
-
-    from logis.sources.files import committed
-
-    path = lake_path(spark, "models", "price_m2", restart.run_key(source_dir))
-    if not retrain and committed(spark, path + "/metadata"):
-        return PipelineModel.load(path)
-    train, _ = mdl.split(_clean_sales(spark, source_dir))
-    model = mdl.train_model(train)
-    model.write().overwrite().save(path)
+def _price_model(spark: SparkSession, source_dir: str, train: DataFrame | None = None):
+    """The price model of the present sales lines: the published one, else newly trained. Rows to
+    ``train`` on force a new training. A model is published only after it was saved whole."""
+    version = fingerprint(spark, [table_path(source_dir, "mutation_lines")])
+    folder = lake_path(spark, "models", "price_m2", restart.run_key(source_dir), version)
+    saved = current_pointer(spark, folder) if train is None else None
+    if saved:
+        return PipelineModel.load(saved)
+    model = mdl.train_model(train if train is not None else mdl.split(_clean_sales(spark, source_dir))[0])
+    path = f"{folder}/{uuid.uuid4().hex}"
+    model.write().save(path)
+    publish_pointer(spark, folder, path)
     return model
 
 
 def price_m2_model_train(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the price-per-m2 model on 2021-2023 sales, save it, and report its error on 2024
     against a district-median baseline."""
-    clean = _clean_sales(spark, source_dir)
-    train, test = mdl.split(clean)
-    model = _price_model(spark, source_dir, retrain=True)
-    return mdl.evaluate(model, train, test)
+    ensure_checkpoint_dir(spark)
+    train, test = mdl.split(_clean_sales(spark, source_dir).checkpoint())
+    return mdl.evaluate(_price_model(spark, source_dir, train), train, test)
 
 
 def price_m2_model_score(spark: SparkSession, source_dir: str) -> DataFrame:

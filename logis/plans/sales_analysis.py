@@ -100,14 +100,12 @@ def rolling_price_index(clean: DataFrame, months: int = 12) -> DataFrame:
     base = clean.where(F.col("code_arrondissement").isNotNull()).select(
         "code_arrondissement", month_of_date("date_mutation").alias("month"), "prix_m2"
     ).where(F.col("month").isNotNull())
-    start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
-    spread = base.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
-        "code_arrondissement",
-        F.date_format(F.add_months(start, F.col("k")), "yyyy-MM").alias("month"),
-        "prix_m2",
-    )
-    present = base.select("code_arrondissement", "month").distinct()
-    med = grouped_median(spread.join(present, ["code_arrondissement", "month"], "left_semi"),
+    # months are numbered, so a date that no calendar has (month 13) still has its place
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    spread = base.select(
+        "code_arrondissement", F.explode(F.sequence(number, number + (months - 1))).alias("number"), "prix_m2")
+    present = base.select("code_arrondissement", "month", number.alias("number")).distinct()
+    med = grouped_median(spread.join(present, ["code_arrondissement", "number"]),
                          ["code_arrondissement", "month"], "prix_m2",
                          name="median_prix_m2_12m", count_name="lines_12m")
     return med.select("code_arrondissement", "month", "lines_12m", "median_prix_m2_12m")

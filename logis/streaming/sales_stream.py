@@ -23,10 +23,9 @@ from logis.schemas import SALES_LINE_COLUMNS
 
 
 def read_lines_stream(spark: SparkSession, path: str, schema: StructType,
-                      files_per_batch: int = 1) -> DataFrame:
-    """Raw sales lines as a stream over the parquet files of ``path``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+                      bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Raw sales lines as a stream over the parquet files of ``path``, in batches of bounded size."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 
 def _run(writer, trigger_once: bool):
