@@ -4,10 +4,10 @@ Every distinct text gets samples of its shingles, drawn so that two texts draw t
 with a probability equal to their weighted Jaccard similarity (improved consistent weighted
 sampling). Bands of samples are bucket keys. In a bucket every text is compared with the first
 one, which ties a large group of copies together with one comparison per text. Where a bucket
-still holds different groups after that, its texts meet again in the finer buckets of two bands
-together, and are compared with the first text of the lowest and of the highest group there.
-The number of comparisons so follows the number of texts, whatever the size of a bucket. Similar
-pairs are verified on their exact weights and joined into classes.
+still holds different groups after that, its texts are joined by their rarest shingles: two similar
+texts must share one of these, with enough weight after it. This finds every similar pair among
+them, and leaves out those that merely share common passages. Similar pairs are verified on their
+exact weights and joined into classes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logis.llm.hashing import blocks, mix
@@ -29,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 
 _TABLE_BITS = 16
+#: Share by which sums of weights may differ from exact ones.
+_ROUNDING = 1e-6
 
 
 def _draws() -> list[tuple[np.ndarray, ...]]:
@@ -96,10 +98,54 @@ def verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity
         check, "a long, b long")
 
 
-def _pairs_of(buckets: Column) -> Column:
-    """A key for every two of a text's bucket keys."""
-    return F.flatten(F.transform(buckets, lambda x, i: F.transform(
-        F.filter(buckets, lambda y, k: k > i), lambda y: F.xxhash64(x, y))))
+def rare_shingles(texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """The shingles by which a text can first meet a similar one, in an order from rare to common:
+    a, class_id, weight (of the whole text), shingle and reach.
+
+    Texts that first agree in a shingle share at most the weight from there on. ``reach`` is the
+    weight of the heaviest text that can still be similar then; shingles in reach of none are left out.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+    overlap = similarity / (1 + similarity)  # of the weights of two similar texts together
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            found = shingles_of(batch.column("text"))
+            rare = shared.value[found.buckets()].astype(float)
+            order = np.lexsort((found.hashes, -rare, found.text))
+            text, weight = found.text[order], (rare * found.count)[order]
+            total = np.bincount(text, weight, minlength=len(batch))
+            before = np.cumsum(weight) - weight
+            first = np.searchsorted(text, text)
+            left = total[text] - (before - before[first])
+            reach = left / overlap * (1 + _ROUNDING) - total[text]
+            near = np.flatnonzero(reach >= similarity * total[text] * (1 - _ROUNDING))
+            of = pa.array(text[near])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a").take(of), batch.column("class_id").take(of), pa.array(total[text[near]]),
+                 pa.array(found.hashes[order][near].view(np.int64)), pa.array(reach[near])],
+                ["a", "class_id", "weight", "shingle", "reach"])
+
+    return texts.select("a", "class_id", "text").mapInArrow(
+        find, "a long, class_id long, weight double, shingle long, reach double")
+
+
+def possible_pairs(rare: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different classes that can be similar by their ``rare_shingles``.
+
+    The largest class of a shingle is only paired with the others there, not with itself.
+    """
+    sizes = rare.groupBy("shingle", "class_id").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("shingle").agg(F.max(F.struct("n", "class_id"))["class_id"].alias("main"),
+                                         F.count("*").alias("classes")).where("classes > 1").drop("classes")
+    met = stored(rare.join(split, "shingle").withColumn("main", F.col("class_id") == F.col("main")))
+    light = met.where("reach >= weight").alias("l")
+    heavy = met.withColumn("with_main", F.explode(
+        F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))).alias("h")
+    return light.join(heavy, F.expr(
+        "l.shingle = h.shingle and l.main = h.with_main and l.class_id != h.class_id and l.reach >= h.weight"
+        " and h.reach >= l.weight and (l.weight < h.weight or l.weight = h.weight and l.a < h.a)")).select(
+            F.least("l.a", "h.a").alias("a"), F.greatest("l.a", "h.a").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -124,18 +170,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     ends = lambda pairs: pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), "b"))
     groups = bipartite_components(ends(links), nodes.withColumnRenamed("doc_id", "a"), "a", "b", "class_id")
 
-    # texts that share a bucket but not yet a class meet again where two of their buckets agree
+    # texts that share a bucket but not yet a class may be similar to any other such text
     open_ = buckets.select("bucket", "a").join(groups, "a")
     split = open_.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    finer = stored(open_.join(split.select("bucket"), "bucket").groupBy("a", "class_id")
-                   .agg(F.sort_array(F.collect_set("bucket")).alias("b")).where("size(b) > 1")
-                   .select("a", "class_id", F.explode(_pairs_of(F.col("b"))).alias("bucket")))
-    ends_of = finer.groupBy("bucket").agg(F.min(F.struct("class_id", "a")).alias("low"),
-                                          F.max(F.struct("class_id", "a")).alias("high")).where("low.class_id < high.class_id")
-    rest = (finer.join(ends_of, "bucket").select("a", "class_id", F.explode(F.array("low", "high")).alias("other"))
-            .where("class_id != other.class_id")
-            .select(F.least("a", "other.a").alias("a"), F.greatest("a", "other.a").alias("b")).distinct())
-    more = stored(verified(rest, texts, weights, similarity))
+    unsettled = open_.join(split.select("bucket"), "bucket").select("a", "class_id").distinct()
+    rare = stored(rare_shingles(texts.withColumnRenamed("doc_id", "a").join(unsettled, "a"), weights, similarity))
+    more = stored(verified(stored(possible_pairs(rare)), texts, weights, similarity))
     if more.limit(1).count():
         groups = bipartite_components(ends(links).union(ends(more)), nodes.withColumnRenamed("doc_id", "a"), "a", "b", "class_id")
     classes = distinct.select("text_key", "a").join(groups, "a", "left").select(
