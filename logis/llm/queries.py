@@ -59,8 +59,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return url_rules.judge_pages(read_table(spark, source_dir, "pages"))
+    """Allow or block every page by its URL, learning from the labels of the pages' documents."""
+    pages = read_table(spark, source_dir, "pages")
+    return url_rules.judge_pages(pages, labelled=url_rules.labelled_urls(pages, read_table(spark, source_dir, "labels")))
 
 
 def page_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -110,15 +110,25 @@ def match_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
             .where(F.size(F.array_except("antecedent", "tokens")) == 0).select("url").distinct())
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """url and verdict of the pages whose document is labelled (``labels``: doc_id, quality, toxic):
+    block for bad quality or toxic ones. Paths name the document after the language: ``/en/123``."""
+    doc_id = F.regexp_extract(path_of(F.col("url")), r"^/[a-z]{2}/([0-9]+)(?:[/.]|$)", 1).try_cast("long")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    return pages.select("url", doc_id.alias("doc_id")).join(labels, "doc_id").select(
+        "url", F.when(bad, "block").when(~bad, "allow").alias("verdict"))
+
+
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict (allow or block).
 
-    Without ``labelled`` URLs, those decided by the fixed rules serve as labels, so mining carries
-    the rules over to similar addresses elsewhere. A URL that nothing speaks against is allowed,
-    null and malformed ones too.
+    Without ``labelled`` URLs only the fixed rules decide. A URL that nothing speaks against is
+    allowed, null and malformed ones too.
     """
     ruled = apply_rules(pages.select("page_id", "url"), rules)
-    mined = stored(mine_rules(labelled if labelled is not None else ruled.select("url", "verdict")))
+    if labelled is None:
+        return ruled.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
+    mined = stored(mine_rules(labelled))
     blocked = match_rules(ruled.where("rule is null and url is not null"), mined).withColumn("blocked", F.lit("block"))
     return ruled.join(blocked, "url", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "blocked", F.lit("allow")).alias("verdict"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logis.llm import language_id, toxicity, url_rules
+from logis.llm import language_id, queries, toxicity, url_rules
 from logis.sources.tables import read_table
 
 
@@ -58,6 +58,16 @@ def test_mined_rules_block_similar_urls(spark):
     assert {r.page_id: r.verdict for r in url_rules.judge_pages(pages, (), labelled).collect()} == {1: "block", 2: "allow"}
 
 
+def test_url_verdicts_follow_the_labels_of_documents(spark, tmp_path):
+    # made-up pages: all labelled documents of one host are bad, those of Spanish pages are good
+    urls = [f"http://{('example.org/es', 'a.net/es', 'bets.net/en')[i % 3]}/{i}{('', '.html', '?page=2')[i % 5 % 3]}" for i in range(300)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    labels = [(i, int(i % 3 < 2 or i % 2), int(i % 3 == 2 and i % 2)) for i in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {r.page_id: r.verdict for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {i: ("block", "allow", "block")[i % 3] for i in range(300)}
+
+
 def test_page_languages(spark, mid_dir, odd_dir):
     model = language_id.train(read_table(spark, mid_dir, "documents"))
     pages = read_table(spark, mid_dir, "pages")
