@@ -1,8 +1,9 @@
 """Personal data in texts: fixed patterns plus a classifier trained by weak supervision.
 
 E-mail addresses, IP addresses, payment cards and international phone numbers are found by
-pattern and check, and always reported. Other tokens with digits may be secrets (passwords, keys,
-account numbers). No labels exist for them, so simple labelers vote on every such token: patterns
+pattern and check, and always reported. Long tokens with digits, and whatever follows a word such as
+"password", may be secrets (passwords, keys, account numbers). No labels exist for them, so simple
+labelers vote on every such token: patterns
 of its shape, a gazetteer of words before it, and the signs around it. Expectation-maximisation
 estimates how reliable each labeler is, and with that how likely each combination of votes is a
 secret. A logistic classifier over the features of a span learns these likelihoods and decides.
@@ -22,19 +23,24 @@ from logis.llm.columns import let
 from logis.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
+#: Words that announce a secret, in the languages of the corpus.
+GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "key", "pin", "ssn", "iban",
+             "account", "passwort", "kennwort", "konto", "mot de passe", "compte", "contraseña", "clave", "cuenta")
+#: Where a token starts right after one of these words.
+_ANNOUNCED = r"(?<![\pL\pN])(?=[^\s\"',;<>().:=?])(?<=(?<![\pL\pN])(?iu:" + "|".join(GAZETTEER) + r")[^\pL\pN]{1,6})"
 #: Spans of each kind. Runs are matched whole and never given back, so long texts stay linear.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+",
+    # announced groups of digits (account numbers), long tokens with a digit, other announced tokens
+    "secret": _ANNOUNCED + r"[A-Z]{0,4}[0-9]++(?:\x20(?:[A-Z]{4}\x20)?[A-Z]?[0-9]++)*+(?![\pL\pN_+/-])"
+              r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{8,}+"
+              "|" + _ANNOUNCED + r"[^\s\"',;<>()]*[^\s\"',;<>().:=?]",
 }
 _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"
 
-#: Words that announce a secret, in the languages of the corpus.
-GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "key", "pin", "ssn", "iban",
-             "account", "passwort", "kennwort", "konto", "mot de passe", "compte", "contraseña", "clave", "cuenta")
 #: Characters before and after a span that labelers may look at.
 CONTEXT = 24
 
@@ -94,11 +100,12 @@ def _features() -> dict[str, Column]:
 def _votes() -> dict[str, Column]:
     """Labelers: 1 for a secret, 0 against, null for no opinion."""
     f = _features()
+    named = f["announced"] & f["assigned"]  # PINs and passwords may be short and plain
     return {
         "gazetteer": F.when(f["announced"], 1).when(F.col("before").rlike(r"[\pL],?\s$"), 0),
         "context": F.when(f["assigned"], 1).otherwise(0),
-        "shape": F.when(f["hexadecimal"], 1).when(~f["mixed"], 0),
-        "length": F.when(f["long"] & f["mixed"], 1).when(F.length("value") < 10, 0),
+        "shape": F.when(f["hexadecimal"], 1).when(~f["mixed"] & ~named, 0),
+        "length": F.when(f["long"] & f["mixed"], 1).when((F.length("value") < 10) & ~named, 0),
     }
 
 
