@@ -66,16 +66,36 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def _ratio(seen: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratio of ``bad`` toxic ones among ``seen`` documents, where ``share`` is usual."""
+    part = lambda n, expected: n * np.log(np.where(n > 0, n, 1) / np.maximum(expected, 1e-12))
+    return 2 * (part(bad, seen * share) + part(seen - bad, seen * (1 - share)))
+
+
 def _telling(terms: Terms, toxic: np.ndarray) -> np.ndarray:
     """Terms whose toxic and other documents are shared out in a way that chance would hardly give
-    any of all the terms (log-likelihood ratio test). The rest would only be learnt by heart."""
+    any of all the terms (log-likelihood ratio test), and terms that are as telling among the
+    documents of such a term, though neutral alone. The rest would only be learnt by heart."""
     size = 1 << TERM_BITS
     seen = np.bincount(terms.term, minlength=size).astype(float)
     bad = np.bincount(terms.term, toxic[terms.text], minlength=size)
-    share = toxic.mean()
-    part = lambda n, expected: n * np.log(np.where(n > 0, n, 1) / np.maximum(expected, 1e-12))
-    ratio = 2 * (part(bad, seen * share) + part(seen - bad, seen * (1 - share)))
-    return np.flatnonzero(ratio >= 2 * np.log(max(2, (seen > 1).sum())))
+    tests = max(2, (seen > 1).sum())
+    alone = np.flatnonzero(_ratio(seen, bad, toxic.mean()) >= 2 * np.log(tests))
+    chosen = np.zeros(size, bool)
+    chosen[alone] = True
+    by_term = np.argsort(terms.term, kind="stable")
+    ends = np.r_[0, np.cumsum(seen).astype(np.int64)]
+    bounds = np.searchsorted(terms.text, np.arange(len(toxic) + 1))
+    for term in alone:
+        texts = terms.text[by_term[ends[term]:ends[term + 1]]]
+        share = toxic[texts].mean()
+        if 0 < share < 1:
+            length = bounds[texts + 1] - bounds[texts]
+            at = np.repeat(bounds[texts] - np.cumsum(length) + length, length) + np.arange(length.sum())
+            other, place = np.unique(terms.term[at], return_inverse=True)
+            ratio = _ratio(np.bincount(place).astype(float), np.bincount(place, np.repeat(toxic[texts], length)), share)
+            chosen[other[ratio >= 2 * np.log(tests * len(alone))]] = True
+    return np.flatnonzero(chosen)
 
 
 def fit(terms: Terms, toxic: np.ndarray, epochs: int = EPOCHS, factors: int = FACTORS) -> FactorizationMachine:

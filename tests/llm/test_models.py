@@ -36,6 +36,20 @@ def test_pairs_of_terms_can_tell_more_than_each_alone():
     assert scores[0] > 0.5 > max(scores[1:4])
 
 
+def test_a_term_neutral_alone_can_tell_with_another():
+    import numpy as np
+    import pyarrow as pa
+
+    # alpha is toxic only with beta; beta is as often toxic as any text
+    texts = ["alpha beta", "alpha gamma", "beta delta", "beta delta", "beta delta", "gamma delta", "gamma", "delta"] * 60
+    toxic = np.array([1.0, 0, 0, 0, 0, 0, 1, 0] * 60)
+    terms = toxicity.terms_of(pa.array(texts))
+    beta = toxicity.terms_of(pa.array(["beta"])).term
+    assert np.isin(beta, toxicity._telling(terms, toxic)).all()
+    scores = toxicity.fit(terms, toxic, epochs=300).score(terms, len(texts))
+    assert scores[0] > 0.5 > max(scores[1:6])
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://a.ORG/x", "a.org", "/x", "org/", "allow"),
     ("https://www.example.org/en/12?q#f", "www.example.org", "/en/12", "example.org/en/1", "block"),
