@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logis.llm import (bpe, decontaminate, language_id, near_dedup, pii, quality, sharding, substring_dedup, toxicity,
-                       url_rules)
+from logis.llm import (bpe, decontaminate, language_id, near_dedup, packing, pii, quality, sharding, substring_dedup,
+                       toxicity, url_rules)
 from logis.sources.tables import read_table
 
 
@@ -81,3 +81,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     weights = quality.ngram_weights(docs, quality.trusted_documents(read_table(spark, source_dir, "labels")))
     return quality.score_quality(docs.select("doc_id", "text"), weights).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document, or of its pieces, in training sequences of 2048 tokens."""
+    packed = packing.pack_documents(read_table(spark, source_dir, "documents"), bpe.read_definition())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
