@@ -30,7 +30,7 @@ _NONE = 1 << 62
 _POSITION = (1 << 40) - 1
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in the vocabulary: printable bytes stand
     for themselves, the others take the code points from 256 on, in order."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -46,7 +46,7 @@ class WordBpe:
         model = spec["model"]
         vocab = model["vocab"]
         end = model["end_of_word_suffix"]
-        letters = _byte_letters()
+        letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self._inner = [vocab[c] for c in letters]

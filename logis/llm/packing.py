@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from math import isqrt
 
 import numpy as np
@@ -21,14 +20,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from logis.llm import token_ids
+from logis.llm.hashing import blocks
 from logis.llm.storage import stored
 
 #: Id of the token that ends every document.
 END = 0
-#: Parts of texts (between spaces) whose token ids a worker remembers, and their greatest length.
-REMEMBERED_PARTS, REMEMBERED_LENGTH = 400_000, 64
 
 
 @dataclass(frozen=True)
@@ -52,28 +50,6 @@ class Capacity:
 WEIGHTS = (1.0, 0.01, 0.01)
 
 
-class _PartIds(dict):
-    """Token ids of parts of texts as little-endian 32-bit numbers; no token crosses a space."""
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(part) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PARTS:
-                self.clear()
-            self[part] = ids
-        return ids
-
-
-@lru_cache(maxsize=1)
-def _part_ids(definition: str) -> _PartIds:
-    return _PartIds(definition)
-
-
 def token_pieces(docs: DataFrame, definition: str, longest: int) -> DataFrame:
     """Every document as token ids and an end token, cut only where it exceeds ``longest`` tokens.
 
@@ -84,12 +60,13 @@ def token_pieces(docs: DataFrame, definition: str, longest: int) -> DataFrame:
     end = np.array([END], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, task = _part_ids(shared.value), TaskContext.get().partitionId()
+        encoder, task = token_ids.load(shared.value), TaskContext.get().partitionId()
         seen = [0] * (longest + 1)
-        for batch in batches:
+        for batch in blocks(batches):
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = b"".join(map(known.__getitem__, (text or "").split(" "))) + end
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * longest)):
                     part = ids[at:at + 4 * longest]
                     length = len(part) // 4
