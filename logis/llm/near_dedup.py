@@ -6,8 +6,8 @@ sampling). Bands of samples are bucket keys. In a bucket every text is compared
 one, which ties a large group of copies together with one comparison per text. Where a bucket
 still holds different groups after that, its texts are joined by their rarest shingles: two similar
 texts must share one of these, with enough weight after it. This finds every similar pair among
-them, and leaves out those that merely share common passages. Similar pairs are verified on their
-exact weights and joined into classes.
+them, and leaves out those that merely share common passages. Sketches of the texts rule out most pairs
+before any text is moved; the others are verified on their exact weights and joined into classes.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BANDS, ROWS = 12, 3
 _TABLE_BITS = 16
 #: Share by which sums of weights may differ from exact ones.
 _ROUNDING = 1e-6
+#: The same for sums taken from sketches.
+_SKETCH_ROUNDING = 0.01
 
 
 def _draws() -> list[tuple[np.ndarray, ...]]:
@@ -82,6 +84,48 @@ def sample_bands(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         sample, "doc_id long, text_key string, bands array<long>")
 
 
+def sketches(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """doc_id and bins of every text: the weights of its shingles summed up in about half as many hashed bins
+    (a power of two), kept as square roots in half precision. They take about a sixth of the text."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            found = shingles_of(batch.column("text"))
+            weight = shared.value[found.buckets()] * found.count
+            ends = np.searchsorted(found.text, np.arange(len(batch) + 1))
+            bins = []
+            for a, b in zip(ends[:-1], ends[1:]):
+                bits = max(int(b - a - 1).bit_length() - 1, 3)
+                place = (found.hashes[a:b] >> np.uint64(64 - bits)).astype(np.int64)
+                bins.append(np.sqrt(np.bincount(place, weight[a:b], 1 << bits)).astype(np.float16).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bins, pa.binary())], ["doc_id", "bins"])
+
+    return texts.select("doc_id", "text").mapInArrow(sketch, "doc_id long, bins binary")
+
+
+def most_alike(a: bytes, b: bytes) -> float:
+    """The highest weighted Jaccard similarity that texts with these sketches can have: in no bin can
+    they share more than the lower of its two sums."""
+    x, y = (np.frombuffer(bins, np.float16).astype(float) ** 2 for bins in (a, b))
+    size = min(len(x), len(y))
+    x, y = x.reshape(size, -1).sum(axis=1), y.reshape(size, -1).sum(axis=1)
+    return np.minimum(x, y).sum() / max(np.maximum(x, y).sum(), 1e-9)
+
+
+def promising(pairs: DataFrame, bins: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose sketches leave the given similarity possible."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [most_alike(a, b) >= similarity * (1 - _SKETCH_ROUNDING)
+                     for a, b in zip(batch.column("bins_a").to_pylist(), batch.column("bins_b").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    side = lambda k: bins.select(F.col("doc_id").alias(k), F.col("bins").alias(f"bins_{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "bins_a", "bins_b").mapInArrow(
+        check, "a long, b long")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts have at least the given weighted Jaccard similarity."""
     shared = pairs.sparkSession.sparkContext.broadcast(weights)
@@ -166,7 +210,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     nodes = buckets.select(F.col("a").alias("doc_id")).distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
                    .join(nodes, "doc_id"))
-    links = stored(verified(buckets.where("a != b").select("a", "b").distinct(), texts, weights, similarity))
+    bins = stored(sketches(texts, weights))
+    alike = lambda pairs: stored(verified(stored(promising(pairs, bins, similarity)), texts, weights, similarity))
+    links = alike(buckets.where("a != b").select("a", "b").distinct())
     ends = lambda pairs: pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), "b"))
     groups = bipartite_components(ends(links), nodes.withColumnRenamed("doc_id", "a"), "a", "b", "class_id")
 
@@ -175,7 +221,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     split = open_.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
     unsettled = open_.join(split.select("bucket"), "bucket").select("a", "class_id").distinct()
     rare = stored(rare_shingles(texts.withColumnRenamed("doc_id", "a").join(unsettled, "a"), weights, similarity))
-    more = stored(verified(stored(possible_pairs(rare)), texts, weights, similarity))
+    more = alike(possible_pairs(rare))
     if more.limit(1).count():
         groups = bipartite_components(ends(links).union(ends(more)), nodes.withColumnRenamed("doc_id", "a"), "a", "b", "class_id")
     classes = distinct.select("text_key", "a").join(groups, "a", "left").select(
