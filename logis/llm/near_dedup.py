@@ -207,7 +207,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     leaders = (members.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     buckets = stored(members.join(leaders, "bucket"))
-    nodes = buckets.select(F.col("a").alias("doc_id")).distinct()
+    # stored, so that Spark knows its size: where it can be broadcast, the texts stay in place
+    nodes = stored(buckets.select(F.col("a").alias("doc_id")).distinct())
     texts = stored(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
                    .join(nodes, "doc_id"))
     bins = stored(sketches(texts, weights))
@@ -219,7 +220,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # texts that share a bucket but not yet a class may be similar to any other such text
     open_ = buckets.select("bucket", "a").join(groups, "a")
     split = open_.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
-    unsettled = open_.join(split.select("bucket"), "bucket").select("a", "class_id").distinct()
+    unsettled = stored(open_.join(split.select("bucket"), "bucket").select("a", "class_id").distinct())
     rare = stored(rare_shingles(texts.withColumnRenamed("doc_id", "a").join(unsettled, "a"), weights, similarity))
     more = alike(possible_pairs(rare))
     if more.limit(1).count():
