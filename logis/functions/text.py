@@ -70,3 +70,15 @@ def month_of_date(c) -> Column:
     """``YYYY-MM`` of a ``YYYY-MM-DD`` text date, null for any other text."""
     c = as_col(c)
     return F.when(c.rlike(DATE_PATTERN), F.substring(c, 1, 7))
+
+
+def calendar_date(c) -> Column:
+    """The date of a ``YYYY-MM-DD`` text, null for any other text and for days that do not exist."""
+    c = as_col(c)
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
+
+
+def quarter_of_date(c) -> Column:
+    """``YYYY-Qn`` of a ``YYYY-MM-DD`` calendar date, null for any other text."""
+    day = calendar_date(c)
+    return F.concat(F.substring(as_col(c), 1, 4), F.lit("-Q"), F.quarter(day).cast("string"))

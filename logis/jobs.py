@@ -8,6 +8,7 @@ and returns its result as a DataFrame.
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from logis.operators.graph import bipartite_components
 from logis.operators.partitioning import spread
 from logis.plans import audits as aud
 from logis.plans import boundaries as bnd
+from logis.plans import bronze
+from logis.plans import comparables
 from logis.plans import districts as dst
 from logis.plans import income as inc
 from logis.plans import income_analysis as inca
@@ -27,8 +30,10 @@ from logis.plans import model as mdl
 from logis.plans import pipelines
 from logis.plans import population as pop
 from logis.plans import population_analysis as popa
+from logis.plans import price_index
 from logis.plans import rent as rnt
 from logis.plans import rent_analysis as ra
+from logis.plans import republication
 from logis.plans import restart
 from logis.plans import sales as sls
 from logis.plans import sales_analysis as sa
@@ -225,6 +230,21 @@ def sales_heavy_hitter_streets_approx(spark: SparkSession, source_dir: str) -> D
     return sa.heavy_hitter_streets(_clean_sales(spark, source_dir))
 
 
+def sale_comparables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sold home valued from the five nearest similar homes sold in the year before it."""
+    return comparables.sale_comparables(_clean_sales(spark, source_dir))
+
+
+def hedonic_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly price index corrected for the mix of districts, types and sizes sold."""
+    return price_index.hedonic_index(_clean_sales(spark, source_dir))
+
+
+def sales_republication_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each republished sales file changed in the sales that an earlier file already held."""
+    return republication.republication_changes(_lines(spark, source_dir), read_table(spark, source_dir, "landing_files"))
+
+
 def quarantine_rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw sale lines the cleaning drops, with the rule that dropped them, in ``silver/sales_rejected``."""
     return store_table(spark, sls.rejected_sales(_lines(spark, source_dir)), "silver", "sales_rejected")
@@ -356,6 +376,13 @@ def sales_near_social_programmes(spark: SparkSession, source_dir: str) -> DataFr
     return spa.sales_near_programmes(_clean_social_distinct(spark, source_dir), _clean_sales(spark, source_dir))
 
 
+def sales_legal_rent_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sold home with its neighbourhood and the range of legal maximum monthly rents in the year of sale."""
+    caps = rnt.clean_rent(read_table(spark, source_dir, "city_rent_caps"), sort=False)
+    quarters = bnd.quarter_features(read_table(spark, source_dir, "boundary_docs"))
+    return spa.legal_rent_range(_clean_sales(spark, source_dir), caps, quarters)
+
+
 def boundary_geometry_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parts, rings, vertices, bounding box and planar area of each district feature."""
     return bnd.geometry_statistics(_clean_boundaries(spark, source_dir))
@@ -479,6 +506,17 @@ def land_population_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def land_exports_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the rent and social housing exports with inferred column types in ``bronze/typed``; one row per
+    column with what its type does to it."""
+    tables = _raw_tables(spark, source_dir, ["rent_caps", "social_programmes"])
+    types = store_table(spark, aud.infer_types(tables), "reports", "land_exports_typed")
+    known = {(r.table_name, r.column_name): r.inferred_type for r in types.collect()}
+    landed = {name: lnd.land_typed_export(spark, raw, {c: known[name, c] for c in raw.columns},
+                                          lake_path(spark, "bronze", "typed", name)) for name, raw in tables.items()}
+    return aud.typing_effects(landed, types)
+
+
 def land_boundary_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store each fetched boundary document that is JSON in ``bronze/arrondissements``; list
     the others in ``bronze/arrondissements_rejected``."""
@@ -498,6 +536,39 @@ def land_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
         lake_path(spark, "bronze", "arrondissements_rejected")).count()})
 
 
+def clean_sales_from_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the sales register as one file per source file, then clean ``silver/sales`` from those files alone.
+
+    No raw line means nothing is written and an empty result.
+    """
+    lines = _lines(spark, source_dir)
+    if lines.isEmpty():
+        return spark.createDataFrame([], SILVER_SALES_SCHEMA)
+    folders = bronze.land_sales_by_layout(lines, read_table(spark, source_dir, "landing_files"),
+                                          lake_path(spark, "bronze", "sales_files", uuid.uuid4().hex))
+    return store_table(spark, bronze.clean_sales_from_folders(spark, folders), "silver", "sales")
+
+
+def rebuild_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every dataset as files, then build all silver tables from those files alone; one row per silver
+    table. A dataset that fails has null counts, and the others still run."""
+    def from_sales() -> tuple[int, DataFrame]:
+        return _raw_lines(spark, source_dir).count(), clean_sales_from_bronze(spark, source_dir)
+
+    def from_export(name: str) -> tuple[int, DataFrame]:
+        table, sep, clean = bronze.CSV_EXPORTS[name]
+        landed = bronze.land_csv(spark, read_table(spark, source_dir, table), lake_path(spark, "bronze", "exports", table), sep)
+        return landed.count(), store_table(spark, clean(landed), "silver", name)
+
+    def from_document() -> tuple[int, DataFrame]:
+        features = bronze.land_district_document(spark, read_table(spark, source_dir, "boundary_docs"),
+                                                 lake_path(spark, "bronze", "district_document"))
+        return features.count(), store_table(spark, bronze.clean_district_features(features), "silver", "boundaries")
+
+    return pipelines.run_rebuild(spark, {"sales": from_sales, **{name: partial(from_export, name) for name in bronze.CSV_EXPORTS},
+                                         "boundaries": from_document})
+
+
 def clean_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the six cleaning jobs, carrying on after a failure; one shape row per silver table."""
     return pipelines.run_cleanings(spark, source_dir, [

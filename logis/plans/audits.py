@@ -127,3 +127,18 @@ def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
                 .otherwise("string"))
     return counts.select("table_name", "column_name", inferred.alias("inferred_type"),
                          F.col("missing").alias("missing_count"))
+
+
+def typing_effects(tables: Mapping[str, DataFrame], types: DataFrame) -> DataFrame:
+    """What typing does to each column: its type, filled cells, range as numbers, and cells whose leading zeros
+    a number type loses. ``types`` is the result of ``infer_types``."""
+    cells = _union([_melt(df, name, df.columns) for name, df in tables.items()])
+    v = F.when(F.col("v") != "", F.col("v"))
+    seen = cells.groupBy("table_name", "column_name").agg(
+        F.count(v).alias("filled_cells"), F.min(v.try_cast("double")).alias("low"), F.max(v.try_cast("double")).alias("high"),
+        F.count_if(v.rlike(r"^[+-]?0\d")).alias("padded"))
+    number = F.col("inferred_type") != "string"
+    return types.join(seen, ["table_name", "column_name"]).select(
+        "table_name", "column_name", F.col("inferred_type").alias("column_type"), "filled_cells",
+        F.when(number, F.col("low")).alias("min_value"), F.when(number, F.col("high")).alias("max_value"),
+        F.when(number, F.col("padded")).otherwise(F.lit(0)).alias("zero_padded_cells"))

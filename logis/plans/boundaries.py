@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logis.functions import strip_text, to_int
+from logis.functions import strip_text, to_int, to_long
 from logis.operators import geometry as geo
 from logis.sources.geojson import (
     collect_feature_collection,
@@ -62,6 +62,12 @@ def clean_boundaries(docs: DataFrame, layer: str = DISTRICT_LAYER) -> DataFrame:
     return reduce_features(feats).select(*CLEAN_BOUNDARY_COLUMNS)
 
 
+def quarter_features(docs: DataFrame, layer: str = "quartiers") -> DataFrame:
+    """Neighbourhoods of the latest valid layer: pos, code_quartier and geometry."""
+    return explode_features(latest_layer_doc(docs, layer)).where("geometry is not null").select(
+        "pos", to_long(F.col("properties")["c_quinsee"]).alias("code_quartier"), "geometry")
+
+
 def feature_lines(clean: DataFrame) -> DataFrame:
     """One GeoJSON Feature per kept feature: type, unchanged geometry and the three properties."""
     props = F.struct("code_arrondissement", "nom_arrondissement", "numero_arrondissement")

@@ -88,3 +88,13 @@ def land_csv_file(spark: SparkSession, src: str, out: str, sep: str = ";") -> Da
     with every row and column kept as text; return the stored rows."""
     raw = scan_csv(spark, src, sep=sep)
     return land_text_export(spark, raw, out)
+
+
+def land_typed_export(spark: SparkSession, raw: DataFrame, types: dict[str, str], out: str) -> DataFrame:
+    """Land an export as a ``;`` file below ``out``, read it with the given column types and store it as a comma CSV
+    in which numbers are written as numbers. Returns the cells of the file as text."""
+    sink_csv(raw, f"{out}/export", sep=";")
+    schema = ", ".join(f"`{c}` string" for c in raw.columns)
+    cells = scan_csv(spark, f"{out}/export", sep=";", schema=schema)
+    sink_csv(cells.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in raw.columns]), f"{out}/typed")
+    return cells

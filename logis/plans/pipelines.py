@@ -7,6 +7,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logis.plans.bronze import null_cells
+
 log = logging.getLogger(__name__)
 
 
@@ -40,3 +42,17 @@ def run_cleanings(spark: SparkSession, source_dir: str, steps) -> DataFrame:
             log.warning("cleaning %s failed: %s", table, exc)
             rows.append((table, None, None))
     return spark.createDataFrame(rows, "silver_table string, row_count bigint, column_count int")
+
+
+def run_rebuild(spark: SparkSession, steps) -> DataFrame:
+    """Run every ``table -> step``; a step returns the rows it landed and the silver table it stored. One row per
+    table with both counts and the null cells of the silver table; a failing step gives nulls."""
+    rows = []
+    for table, step in steps.items():
+        try:
+            landed, silver = step()
+            rows.append((table, landed, *null_cells(silver).first()))
+        except Exception as exc:  # reported in the outcome row, the next dataset still runs
+            log.warning("rebuilding %s failed: %s", table, exc)
+            rows.append((table, None, None, None))
+    return spark.createDataFrame(rows, "silver_table string, landed_rows bigint, silver_rows bigint, null_cells bigint")

@@ -20,6 +20,7 @@ from logis.functions import (
 )
 from logis.operators.projections import ensure_columns
 from logis.schemas import SALES_KEPT_COLUMNS, SALES_LINE_COLUMNS
+from logis.sources.csv import file_header, list_files, null_tokens, scan_files_by_header
 
 HOME_TYPES = ("Appartement", "Maison")
 SALE_NATURE = "Vente"
@@ -55,19 +56,19 @@ def rejection_reason(nature: str = SALE_NATURE, home_types=HOME_TYPES,
     )
 
 
-def clean_sales(lines: DataFrame, nature: str = SALE_NATURE, home_types=HOME_TYPES,
+def clean_sales(lines: DataFrame, nature: str | None = SALE_NATURE, home_types: Sequence[str] | None = HOME_TYPES,
                 lo: float = PRICE_M2_MIN, hi: float = PRICE_M2_MAX,
                 carry: Sequence[str] = ()) -> DataFrame:
     """Typed home sales with ``prix_m2``, one row per kept raw line.
 
     Columns absent from the input (a yearly file without them) are treated as null.
-    The sale-kind and home-type tests reach the scan as pushed filters. ``carry`` names raw
+    The sale-kind and home-type tests reach the scan as pushed filters; None leaves one out. ``carry`` names raw
     columns to keep, as text, after the silver columns.
     """
     carry = list(carry)
     lines = ensure_columns(lines, ["source_file", *SALES_KEPT_COLUMNS, *carry])
-    kept = lines.where((F.col("nature_mutation") == nature)
-                       & F.col("type_local").isin(list(home_types)))
+    kept = lines if nature is None else lines.where(F.col("nature_mutation") == nature)
+    kept = kept if home_types is None else kept.where(F.col("type_local").isin(list(home_types)))
     v, a = _price(), _area()
     typed = kept.select(
         "id_mutation", "date_mutation", "nature_mutation",
@@ -96,6 +97,20 @@ def rejected_sales(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def clean_landed_sales(lines: DataFrame) -> DataFrame:
+    """Clean lines read back from landed files, whose columns are those that at least one file has.
+
+    Missing-value tokens become null. A filter on the kind of sale or of home applies only if some file
+    has the column (lines of the other files are then dropped); price, area and postal code must exist.
+    """
+    absent = [c for c in ("valeur_fonciere", "surface_reelle_bati", "code_postal") if c not in lines.columns]
+    if absent:
+        raise ValueError("no sales file has the column " + ", ".join(absent))
+    cells = null_tokens(lines, keep=["source_file"])
+    return clean_sales(cells, SALE_NATURE if "nature_mutation" in lines.columns else None,
+                       HOME_TYPES if "type_local" in lines.columns else None)
+
+
 def clean_sales_files(spark, folder: str, pattern: str = "dvf_paris_*.csv.gz") -> DataFrame | None:
     """Clean the yearly sales files of ``folder`` (gzip CSV, headers that may differ per file).
 
@@ -103,8 +118,6 @@ def clean_sales_files(spark, folder: str, pattern: str = "dvf_paris_*.csv.gz") -
     read per header and unioned by name, and the year comes from each file name. Returns None
     (nothing to write) when no file matches or the folder is missing.
     """
-    from logis.sources.csv import file_header, list_files, scan_files_by_header
-
     files = list_files(spark, folder, pattern)
     lines = scan_files_by_header(spark, [(p, file_header(spark, p)) for p in files])
     if lines is None:
@@ -112,4 +125,4 @@ def clean_sales_files(spark, folder: str, pattern: str = "dvf_paris_*.csv.gz") -
     bad = lines.where(F.col("annee").isNull()).select("source_file").distinct().limit(10).collect()
     if bad:
         raise ValueError("sales file names without a year: " + ", ".join(r[0] for r in bad))
-    return clean_sales(lines)
+    return clean_landed_sales(lines)

@@ -53,3 +53,25 @@ def sales_near_programmes(clean_social_distinct: DataFrame, clean_sales: DataFra
     return out.select("id_programme", F.col("p_lat").alias("latitude"), F.col("p_lon").alias("longitude"),
                       F.coalesce("sales_lines_300m", F.lit(0)).cast("bigint").alias("sales_lines_300m"),
                       "median_prix_m2_300m")
+
+
+def legal_rent_range(clean_sales: DataFrame, clean_caps: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Each clean sale line with the neighbourhood that holds its point and the lowest and highest legal
+    monthly rent of the home in the year of sale.
+
+    ``quarters`` are features with ``code_quartier`` and geometry; of several that hold a point, the smallest
+    code counts. Caps for four rooms serve homes of four or more.
+    """
+    sales = clean_sales.select("id_mutation", "annee", "nombre_pieces_principales", "surface_reelle_bati",
+                               "longitude", "latitude")
+    points = sales.where("longitude is not null and latitude is not null").select("longitude", "latitude").distinct()
+    held = points_in_features(points, quarters.select("pos", "code_quartier", "geometry"), ["pos", "code_quartier"])
+    quarter = held.groupBy("longitude", "latitude").agg(F.min("code_quartier").alias("code_quartier"))
+    caps = clean_caps.groupBy("code_quartier", "annee", F.col("nombre_pieces").alias("rooms")).agg(
+        F.min("loyer_max_m2").alias("low"), F.max("loyer_max_m2").alias("high"))
+    placed = sales.join(quarter, ["longitude", "latitude"], "left").withColumn(
+        "rooms", F.least("nombre_pieces_principales", F.when(F.col("nombre_pieces_principales").isNotNull(), 4)))
+    return placed.join(caps, ["code_quartier", "annee", "rooms"], "left").select(
+        "id_mutation", "annee", "nombre_pieces_principales", "surface_reelle_bati", "code_quartier",
+        (F.col("low") * F.col("surface_reelle_bati")).alias("lowest_max_rent"),
+        (F.col("high") * F.col("surface_reelle_bati")).alias("highest_max_rent"))

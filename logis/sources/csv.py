@@ -7,6 +7,8 @@ fields holding line breaks; plain large files can pass ``multi_line=False`` to b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,30 +57,24 @@ def scan_csv_semicolon(spark: SparkSession, path: str, multi_line: bool = True)
     return scan_csv(spark, path, sep=";", multi_line=multi_line)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a CSV and let Spark infer column types (one extra pass over the file)."""
-    return (spark.read.options(**_READ).option("sep", sep).option("multiLine", True)
-            .option("inferSchema", "true").csv(path))
-
-
-def null_tokens(df: DataFrame, tokens=tuple(NULL_TOKENS)) -> DataFrame:
-    """Turn null-like text tokens (``NA``, ``null``, empty...) into real nulls in every text column."""
+def null_tokens(df: DataFrame, tokens=tuple(NULL_TOKENS), keep: Sequence[str] = ()) -> DataFrame:
+    """Turn null-like text tokens (``NA``, ``null``, empty...) into real nulls in every text column but ``keep``."""
     toks = list(tokens)
     return df.select(*[
-        F.when(~F.col(f.name).isin(toks), F.col(f.name)).alias(f.name)
-        if f.dataType.simpleString() == "string" else F.col(f.name)
+        F.when(~F.col(f"`{f.name}`").isin(toks), F.col(f"`{f.name}`")).alias(f.name)
+        if f.dataType.simpleString() == "string" and f.name not in keep else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ])
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False, compression: str | None = None,
-             partition_by: list[str] | None = None) -> None:
-    """Overwrite a UTF-8 comma CSV folder: header, null as empty, values written verbatim.
+             partition_by: list[str] | None = None, sep: str = ",") -> None:
+    """Overwrite a UTF-8 CSV folder: header, null as empty, values written verbatim.
 
     ``single_file`` writes one part file (for small exports meant to be downloaded whole).
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").options(**_WRITE)
+    writer = out.write.mode("overwrite").options(**_WRITE).option("sep", sep)
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:

@@ -15,21 +15,22 @@ FEATURE_COLLECTION_SCHEMA = (
 )
 
 
-#: One whole JSON value by its outer shape. Spark's parsers ignore what follows the first value.
-_WHOLE_VALUE = (r"(?s)^\s*(?:\{.*\}|\[.*\]|\"(?:[^\"\\]|\\.)*+\"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-                r"|true|false|null)\s*$")
-
+def is_json(body) -> Column:
+    """True when the whole text is one JSON value.
 
-def parse_feature_collection(body) -> Column:
-    """Parse a FeatureCollection body; null when the text is not JSON or has no features."""
+    Spark's parsers ignore what follows the first value. So the text is parsed as the first item of an
+    array whose second item is its own digest: that item is only found where the value ends the text.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.when(body.rlike(_WHOLE_VALUE), F.from_json(body, FEATURE_COLLECTION_SCHEMA, {"mode": "PERMISSIVE"}))
+    digest = F.md5(body.cast("binary"))
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(body.isNotNull(), F.coalesce(F.try_variant_get(both, "$[1]", "string") == digest, F.lit(False)))
 
 
-def is_json(body) -> Column:
-    """True when the whole text parses as one JSON value."""
+def parse_feature_collection(body) -> Column:
+    """Parse a FeatureCollection body; null when the text is not JSON or has no features."""
     body = F.col(body) if isinstance(body, str) else body
-    return body.rlike(_WHOLE_VALUE) & (F.try_parse_json(body).isNotNull() | (F.trim(body) == "null"))
+    return F.when(is_json(body), F.from_json(body, FEATURE_COLLECTION_SCHEMA, {"mode": "PERMISSIVE"}))
 
 
 def explode_features(docs: DataFrame, body: str = "body", keep: list[str] | None = None) -> DataFrame:

@@ -13,8 +13,10 @@ def test_the_sample_does_not_depend_on_partitions(spark):
 
 
 def test_text_after_the_document_makes_it_invalid(spark):
-    bodies = ['{"features": []}', ' {"features": []}\n', '{"features": []} trailing', "502 Bad Gateway", "502", '"a b"', None]
+    bodies = ['{"features": []}', ' {"features": []}\n', '{"features": []} trailing', "502 Bad Gateway", "502", '"a b"', None,
+              '{"features": []} {"x": 1}', '{"features": []} oops }', '1],[2', "", "null", '{"features": []}, 1', '[1, {"a": null}]']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     found = df.select("i", is_json("body").alias("json"), parse_feature_collection("body")["features"].alias("features")).orderBy("i").collect()
-    assert [bool(r.json) for r in found] == [True, True, False, False, True, True, False]
-    assert [r.features is not None for r in found] == [True, True, False, False, False, False, False]
+    assert [bool(r.json) for r in found] == [True, True, False, False, True, True, False,
+                                            False, False, False, False, True, False, True]
+    assert [r.features is not None for r in found] == [True, True] + [False] * 12
