@@ -383,6 +383,15 @@ def sales_legal_rent_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return spa.legal_rent_range(_clean_sales(spark, source_dir), caps, quarters)
 
 
+def rent_caps_by_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The district that each rent-cap neighbourhood lies in, against the one its code states; shapes that cannot
+    be read are listed in ``reports/rent_caps_by_boundary``."""
+    rows = [read_table(spark, source_dir, t).select("code_grand_quartier", "geo_shape") for t in ("rent_caps", "city_rent_caps")]
+    found, unreadable = bnd.shapes_by_district(rows[0].union(rows[1]), _clean_boundaries(spark, source_dir))
+    write_parquet(unreadable, lake_path(spark, "reports", "rent_caps_by_boundary"))
+    return found
+
+
 def boundary_geometry_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parts, rings, vertices, bounding box and planar area of each district feature."""
     return bnd.geometry_statistics(_clean_boundaries(spark, source_dir))

@@ -9,7 +9,7 @@ exact tests, so no pair is formed that cannot match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logis.operators.joins import join_small
@@ -163,3 +163,44 @@ def shared_borders(features: DataFrame, key: str = "pos", geometry: str = "geome
     overlap = F.least(length, F.greatest(t1, t2)) - F.greatest(F.lit(0.0), F.least(t1, t2))
     shared = pairs.where((d1 <= COLLINEAR_TOL) & (d2 <= COLLINEAR_TOL) & (overlap > MIN_SHARED_LENGTH))
     return shared.select(F.col(key + "_a").alias(key + "_a"), F.col(key + "_b").alias(key + "_b")).distinct()
+
+
+def _slabs(features: DataFrame, key: str, width: float) -> DataFrame:
+    """Edges from left to right, once per vertical strip they cross, with the sign of the area below them.
+
+    Added up with these signs, the areas below the edges of a polygon leave just the polygon.
+    """
+    edges = feature_edges(features, keep=[key]).withColumn("turn", F.sum(F.expr("x1 * y2 - x2 * y1")).over(
+        Window.partitionBy(key, "poly", "ring")))
+    sign = F.signum("turn") * F.signum(F.col("x1") - F.col("x2")) * F.when(F.col("ring") == 0, 1).otherwise(-1)
+    ahead = F.col("x1") < F.col("x2")
+    return edges.where("x1 != x2").select(
+        key, sign.alias("sign"), F.least("x1", "x2").alias("lo"), F.greatest("x1", "x2").alias("hi"),
+        F.when(ahead, F.col("y1")).otherwise(F.col("y2")).alias("y_lo"),
+        F.when(ahead, F.col("y2")).otherwise(F.col("y1")).alias("y_hi"),
+    ).withColumn("strip", F.explode(F.sequence(F.floor(F.col("lo") / width), F.floor(F.col("hi") / width))))
+
+
+def overlap_areas(a: DataFrame, b: DataFrame, a_key: str, b_key: str, width: float = EDGE_CELL) -> DataFrame:
+    """Area that features of ``a`` and ``b`` share: a_key, b_key and overlap, for all that share any.
+
+    Polygons may be concave and have holes. The area common to two polygons is the signed sum, over pairs
+    of their edges, of the area below both edges. Edges only meet within a vertical strip.
+    """
+    box = lambda df, key: geometry_stats(df.select(key, "geometry")).select(
+        F.col(key).alias("box_of"), F.col("min_lat").alias("bottom"), F.col("max_lat").alias("top"))
+    side = lambda df, key, p: _slabs(df, key, width).join(box(df, key), F.col(key) == F.col("box_of")).select(
+        key, "strip", *[F.col(c).alias(p + c) for c in ("sign", "lo", "hi", "y_lo", "y_hi", "bottom", "top")])
+    lo, hi = F.greatest("a_lo", "b_lo", F.col("strip") * width), F.least("a_hi", "b_hi", (F.col("strip") + 1) * width)
+    pairs = side(a, a_key, "a_").join(side(b, b_key, "b_"), "strip").where(
+        "a_bottom < b_top and b_bottom < a_top").withColumns({"x0": lo, "x1": hi}).where("x0 < x1")
+
+    def height(p: str, x: str) -> Column:  # of an edge above the bottom of the feature of a
+        slope = (F.col(p + "y_hi") - F.col(p + "y_lo")) / (F.col(p + "hi") - F.col(p + "lo"))
+        return F.col(p + "y_lo") - F.col("a_bottom") + (F.col(x) - F.col(p + "lo")) * slope
+
+    pairs = pairs.withColumns({"a0": height("a_", "x0"), "a1": height("a_", "x1"), "b0": height("b_", "x0"), "b1": height("b_", "x1")})
+    d0, d1 = F.col("a0") - F.col("b0"), F.col("a1") - F.col("b1")
+    apart = F.when(d0 * d1 >= 0, F.abs(d0 + d1) / 2).otherwise((d0 * d0 + d1 * d1) / (F.abs(d0) + F.abs(d1)) / 2)
+    below_both = (F.expr("(a0 + a1 + b0 + b1) / 4") - apart / 2) * (F.col("x1") - F.col("x0"))
+    return pairs.groupBy(a_key, b_key).agg(F.sum(F.col("a_sign") * F.col("b_sign") * below_both).alias("overlap"))

@@ -11,6 +11,7 @@ from logis.sources.geojson import (
     collect_feature_collection,
     explode_features,
     feature_json,
+    is_json,
     parse_feature_collection,
     property_or_default,
 )
@@ -131,3 +132,31 @@ def fetch_changes(docs: DataFrame, layer: str = DISTRICT_LAYER) -> DataFrame:
     )
     return (both.select("doc_id", "previous_doc_id", "code_arrondissement", change.alias("change"))
             .where(F.col("change").isNotNull()))
+
+
+def shapes_by_district(rows: DataFrame, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which district each neighbourhood shape lies in, and the shapes that cannot be read.
+
+    ``rows`` hold code_grand_quartier and geo_shape. The first result has one row per distinct pair whose shape is
+    a polygon with an area: the district its code states, with the share of the shape inside it, and the
+    district with the greatest share (the smallest code of several).
+    """
+    named = rows.select("code_grand_quartier", "geo_shape", F.md5(F.col("geo_shape").cast("binary")).alias("shape")).distinct()
+    shapes = geo.geometry_stats(named.where("shape is not null").select("shape", "geo_shape").dropDuplicates(["shape"]).select(
+        "shape", F.when(is_json("geo_shape"), F.col("geo_shape")).alias("geometry")))
+    readable = F.coalesce(F.col("area_deg2") > 0, F.lit(False))
+    good = shapes.where(readable).select("shape", "geometry", "area_deg2")
+    share = F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("overlap") / F.col("area_deg2"))), 4)
+    shares = (geo.overlap_areas(good, clean.select("pos", "geometry"), "shape", "pos").join(clean.select("pos", "code_arrondissement"), "pos")
+              .join(good.select("shape", "area_deg2"), "shape").select("shape", "code_arrondissement", share.alias("share"))
+              .groupBy("shape", "code_arrondissement").agg(F.max("share").alias("share")))  # a code may name several features
+    best = shares.where("share > 0").groupBy("shape").agg(
+        F.min_by(F.struct("code_arrondissement", "share"), F.struct(-F.col("share"), "code_arrondissement")).alias("main"),
+        F.map_from_entries(F.collect_list(F.struct("code_arrondissement", "share"))).alias("shares"))
+    stated = F.substring("code_grand_quartier", 1, 5)
+    found = named.join(good.select("shape"), "shape").join(best, "shape", "left").select(
+        "code_grand_quartier", "geo_shape", stated.alias("stated_district"),
+        F.coalesce(F.try_element_at("shares", stated), F.lit(0.0)).alias("stated_share"),
+        F.col("main.code_arrondissement").alias("main_district"), F.coalesce("main.share", F.lit(0.0)).alias("main_share"))
+    unreadable = named.join(shapes.where(~readable).select("shape"), "shape").select("code_grand_quartier", "geo_shape")
+    return found, unreadable
