@@ -75,6 +75,11 @@ def train(docs: DataFrame, sample: int = TRAINING_SAMPLE) -> TextModel:
     return TextModel(languages, np.log(counts / counts.sum(1, keepdims=True)))
 
 
+def declared_language() -> Column:
+    """The language that the html tag of a page names, else an empty text."""
+    return F.coalesce(F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1)), F.lit(""))
+
+
 def text_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """page_id, url, declared (language of the html tag) and text, the weighted log-likelihood of
     the page's text in each language; zeros for a page without text."""
@@ -88,8 +93,7 @@ def text_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), batch.column("declared"), pa.array(list(found * TEXT_WEIGHT), pa.list_(pa.float64()))],
                 ["page_id", "url", "declared", "text"])
 
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]+)", 1))
-    return pages.select(F.col("page_id").cast("long"), "url", F.coalesce(declared, F.lit("")).alias("declared"), "html").mapInArrow(
+    return pages.select(F.col("page_id").cast("long"), "url", declared_language().alias("declared"), "html").mapInArrow(
         score, "page_id long, url string, declared string, text array<double>")
 
 
@@ -100,12 +104,14 @@ def _add(a: Column, b: Column) -> Column:
 def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """One row per page: page_id, host, declared, text_lang (by text alone), lang and probability.
 
-    A page without text, address or declaration gets the most frequent language. ``pages`` has
+    A page without text, address or declaration gets the most frequent language. A model that was
+    trained without documents knows no language, so every page gets null. ``pages`` has
     page_id, url and html; null url and html count as empty.
     """
     n = len(model.languages)
     if not n:
-        raise ValueError("the text model knows no language")
+        nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("text_lang", "string"), ("lang", "string"), ("probability", "double"))]
+        return pages.select(F.col("page_id").cast("long"), host_of(F.col("url")).alias("host"), declared_language().alias("declared"), *nothing)
     host = host_of(F.col("url"))
     best = lambda values: F.array_position(values, F.array_max(values)).cast("int")
     found = stored(text_evidence(pages, model).select(

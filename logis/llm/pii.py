@@ -26,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Words that announce a secret, in the languages of the corpus.
 GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "key", "pin", "ssn", "iban",
              "account", "passwort", "kennwort", "konto", "mot de passe", "compte", "contraseña", "clave", "cuenta")
+#: Those of them that announce nothing but secrets; after the others, an ordinary word is just that.
+ONLY_SECRETS = ("password", "passwd", "pwd", "api_key", "apikey", "passwort", "kennwort", "mot de passe", "contraseña")
 #: Where a token starts right after one of these words.
 _ANNOUNCED = r"(?<![\pL\pN])(?=[^\s\"',;<>().:=?])(?<=(?<![\pL\pN])(?iu:" + "|".join(GAZETTEER) + r")[^\pL\pN]{1,6})"
 #: Spans of each kind. Runs are matched whole and never given back, so long texts stay linear.
@@ -87,13 +89,15 @@ def find_spans(docs: DataFrame, kind: str) -> DataFrame:
 def _features() -> dict[str, Column]:
     """What the classifier sees of a candidate."""
     value, before, after = F.col("value"), F.lower("before"), F.col("after")
+    follows = lambda words: before.rlike(r"(?<![\pL\pN])(?:" + "|".join(words) + r")[^\pL\pN]{0,6}$")
     return {
-        "announced": before.rlike("(?:" + "|".join(GAZETTEER) + r")\W{0,6}$"),
+        "announced": follows(GAZETTEER),
         "assigned": before.rlike(r"[=:]\s*[\"']?$"),
         "quoted": before.rlike("[\"']$") & after.rlike("^[\"']"),
         "hexadecimal": value.rlike("^[0-9a-f]{12,}$|^[0-9A-F]{12,}$"),
         "mixed": value.rlike("[A-Za-z]") & (F.length(_digits(value)) >= 4),
         "long": F.length("value") >= 16,
+        "remark": value.rlike(r"^\pL+$") & ~before.rlike("[=\"']\\s*$") & ~follows(ONLY_SECRETS),  # "the key: patience"
     }
 
 
@@ -104,8 +108,8 @@ def _votes() -> dict[str, Column]:
     return {
         "gazetteer": F.when(f["announced"], 1).when(F.col("before").rlike(r"[\pL],?\s$"), 0),
         "context": F.when(f["assigned"], 1).otherwise(0),
-        "shape": F.when(f["hexadecimal"], 1).when(~f["mixed"] & ~named, 0),
-        "length": F.when(f["long"] & f["mixed"], 1).when((F.length("value") < 10) & ~named, 0),
+        "shape": F.when(f["hexadecimal"], 1).when(f["remark"] | ~f["mixed"] & ~named, 0),
+        "length": F.when(f["long"] & f["mixed"], 1).when((F.length("value") < 10) & (f["remark"] | ~named), 0),
     }
 
 
@@ -212,7 +216,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             F.greatest(a["at"], s["end"]).alias("at"))),
             lambda a: F.concat(a["done"], F.substring(text, (a["at"] + 1).cast("int"), F.length(text))))
 
-    spans = personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
+    held = max(docs.columns, key=len) + "_spans"  # no column of docs
+    spans = personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias(held))
     return docs.join(spans, "doc_id", "left").select(
-        *[F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans"))).alias("text")
+        *[F.when(F.col(held).isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col(held))).alias("text")
           if c == "text" else c for c in docs.columns])

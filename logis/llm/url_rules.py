@@ -80,27 +80,36 @@ def url_tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with blocked URLs: antecedent, confidence and the token it is
     indexed by. ``labelled`` has url and verdict (allow or block); each distinct URL counts once.
+
+    Tokens that only occur together are mined as one item. Otherwise a long template shared by many URLs
+    would be mined in all its subsets, whose number doubles with every token.
     """
     spark = labelled.sparkSession
-    baskets = stored(labelled.where("url is not null and verdict is not null").groupBy("url").agg(
-        F.max("verdict").alias("verdict")).select(
-            F.when(F.col("verdict") == "block", F.array_append(url_tokens(F.col("url")), BLOCKED))
-            .otherwise(url_tokens(F.col("url"))).alias("items")).where(F.size("items") > 0))
+    urls = stored(labelled.where("url is not null and verdict is not null").groupBy("url").agg(
+        F.max("verdict").alias("verdict")).withColumn("token", F.explode(url_tokens(F.col("url")))))
     schema = "antecedent array<string>, confidence double, token string"
-    if baskets.limit(1).count() == 0:
+    if urls.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
+    # tokens of the same URLs have the same number of them and the same combined hashes
+    together = urls.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("url")).alias("x"),
+                                         F.bit_xor(F.xxhash64(F.lit("again"), "url")).alias("y"))
+    items = stored(together.groupBy("n", "x", "y").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+                   .select("item", "tokens", F.col("n").alias("freq")))
+    baskets = stored(urls.join(items.select(F.col("item").alias("token")), "token").groupBy("url").agg(
+        F.collect_list("token").alias("items"), F.first("verdict").alias("verdict")).select(
+            F.when(F.col("verdict") == "block", F.array_append("items", BLOCKED)).otherwise(F.col("items")).alias("items")))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     mined = stored(model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
                    .select(F.array_sort("antecedent").alias("antecedent"), "confidence"))
-    # a rule says nothing new when one of its tokens can go without loss of confidence
+    # a rule says nothing new when one of its items can go without loss of confidence
     shorter = mined.select("antecedent", "confidence", F.explode("antecedent").alias("left_out")).select(
         "antecedent", "confidence", F.array_remove("antecedent", F.col("left_out")).alias("part"))
     known = mined.select(F.col("antecedent").alias("part"), F.col("confidence").alias("part_confidence"))
     needless = shorter.join(known, "part").where("part_confidence >= confidence").select("antecedent").distinct()
-    frequency = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (mined.join(needless, "antecedent", "left_anti").withColumn("token", F.explode("antecedent"))
-            .join(frequency, "token").groupBy("antecedent", "confidence")
-            .agg(F.min_by("token", F.struct("freq", "token")).alias("token")))
+    return (mined.join(needless, "antecedent", "left_anti").withColumn("item", F.explode("antecedent")).join(items, "item")
+            .groupBy("antecedent", "confidence").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"),
+                                                     F.min_by("item", F.struct("freq", "item")).alias("token"))
+            .select(F.col("tokens").alias("antecedent"), "confidence", "token"))
 
 
 def match_rules(urls: DataFrame, mined: DataFrame) -> DataFrame:
