@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logis.functions.text import file_name
 from logis.schemas import SALES_RAW_COLUMNS
-from logis.sources.csv import scan_csv, sink_csv
+from logis.sources.csv import scan_csv, scan_csv_semicolon, sink_csv
 from logis.sources.geojson import is_json
 
 BRONZE_SALES_COLUMNS = [*SALES_RAW_COLUMNS, "annee"]
@@ -95,6 +95,6 @@ def land_typed_export(spark: SparkSession, raw: DataFrame, types: dict[str, str]
     in which numbers are written as numbers. Returns the cells of the file as text."""
     sink_csv(raw, f"{out}/export", sep=";")
     schema = ", ".join(f"`{c}` string" for c in raw.columns)
-    cells = scan_csv(spark, f"{out}/export", sep=";", schema=schema)
+    cells = scan_csv_semicolon(spark, f"{out}/export", schema=schema)
     sink_csv(cells.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in raw.columns]), f"{out}/typed")
     return cells

@@ -53,8 +53,8 @@ def scan_csv(spark: SparkSession, path, sep: str = ",", multi_line: bool = True,
     return reader.csv(path)
 
 
-def scan_csv_semicolon(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    return scan_csv(spark, path, sep=";", multi_line=multi_line)
+def scan_csv_semicolon(spark: SparkSession, path: str, multi_line: bool = True, schema: str | None = None) -> DataFrame:
+    return scan_csv(spark, path, sep=";", multi_line=multi_line, schema=schema)
 
 
 def null_tokens(df: DataFrame, tokens=tuple(NULL_TOKENS), keep: Sequence[str] = ()) -> DataFrame:
