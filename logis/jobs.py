@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from logis.config import ensure_checkpoint_dir, lake_path
 from logis.operators.graph import bipartite_components
+from logis.operators.ordering import preview
 from logis.operators.partitioning import spread
 from logis.plans import audits as aud
 from logis.plans import boundaries as bnd
 from logis.plans import bronze
+from logis.plans import catalogue
 from logis.plans import comparables
 from logis.plans import districts as dst
 from logis.plans import income as inc
@@ -30,21 +32,25 @@ from logis.plans import model as mdl
 from logis.plans import pipelines
 from logis.plans import population as pop
 from logis.plans import population_analysis as popa
+from logis.plans import price_grid
 from logis.plans import price_index
+from logis.plans import programme_sales
 from logis.plans import rent as rnt
 from logis.plans import rent_analysis as ra
 from logis.plans import republication
 from logis.plans import restart
+from logis.plans import sale_points
 from logis.plans import sales as sls
 from logis.plans import sales_analysis as sa
 from logis.plans import social as soc
 from logis.plans import social_analysis as soa
 from logis.plans import spatial as spa
 from logis.plans import upsert
+from logis.plans import versions
 from logis.plans.audits import profile_sales_files as profile_sales_files_plan
 from logis.schemas import SALES_LINE_COLUMNS, SILVER_SALES_SCHEMA
 from logis.sources.files import current_pointer, fingerprint, publish_pointer
-from logis.sources.geojson import sink_text
+from logis.sources.geojson import collect_feature_collection, feature_json, sink_text
 from logis.sources.lake import store_table, write_counted, write_parquet, write_report
 from logis.sources.tables import read_table, read_text_table, table_path
 from logis.streaming import sales_stream as stream
@@ -376,6 +382,39 @@ def sales_near_social_programmes(spark: SparkSession, source_dir: str) -> DataFr
     return spa.sales_near_programmes(_clean_social_distinct(spark, source_dir), _clean_sales(spark, source_dir))
 
 
+def complete_sale_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean home sales with their point, or one taken from other lines of the same parcel or street."""
+    return sale_points.complete_points(_lines(spark, source_dir))
+
+
+def social_programmes_by_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """District polygon holding each social housing programme, against the district number it states."""
+    return spa.programmes_by_boundary(_clean_social_distinct(spark, source_dir), _clean_boundaries(spark, source_dir))
+
+
+def social_programme_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Property sales at the address of each social housing programme, with the price per dwelling."""
+    return programme_sales.programme_sales(_clean_social_distinct(spark, source_dir), _lines(spark, source_dir))
+
+
+def export_price_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price map of cells that get smaller where more homes are sold; one GeoJSON feature per line in ``gold/price_grid``."""
+    grid = store_table(spark, price_grid.price_grid(_clean_sales(spark, source_dir)), "gold", "price_grid_table")
+    sink_text(price_grid.grid_features(grid), lake_path(spark, "gold", "price_grid"), single_file=False)
+    return grid
+
+
+def export_district_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """District shapes with their newest price, population, social housing and income figures, also as one GeoJSON
+    collection in ``gold/district_map``."""
+    shapes = dst.district_map(_clean_boundaries(spark, source_dir), district_profile(spark, source_dir))
+    stored = store_table(spark, shapes, "gold", "district_map_table")
+    figures = F.struct(*[c for c in stored.columns if c not in ("pos", "geometry")])
+    features = stored.select("pos", feature_json(F.col("geometry"), figures).alias("feature"))
+    sink_text(collect_feature_collection(features), lake_path(spark, "gold", "district_map"))
+    return stored
+
+
 def sales_legal_rent_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sold home with its neighbourhood and the range of legal maximum monthly rents in the year of sale."""
     caps = rnt.clean_rent(read_table(spark, source_dir, "city_rent_caps"), sort=False)
@@ -587,6 +626,17 @@ def clean_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
+def catalogue_silver_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the six silver tables and publish a catalogue of their columns in ``gold/catalogue``, with the first
+    five rows of each table as JSON lines."""
+    tables = {"sales": clean_sales, "rent": clean_rent, "social": clean_social, "population": clean_population,
+              "income": clean_income, "boundaries": clean_boundaries}
+    silver = {name: clean(spark, source_dir).drop("pos") for name, clean in tables.items()}
+    for name, rows in silver.items():
+        preview(rows).write.mode("overwrite").option("ignoreNullFields", False).json(lake_path(spark, "gold", "catalogue", "previews", name))
+    return store_table(spark, catalogue.describe_columns(spark, silver, json_columns=["geometry"]), "gold", "catalogue", "columns")
+
+
 # ---------------------------------------------------------------------------------------------
 # Restartable, incremental and exported sales tables
 # ---------------------------------------------------------------------------------------------
@@ -600,6 +650,17 @@ def resume_clean_sales_after_stop(spark: SparkSession, source_dir: str) -> DataF
     return restart.resumable_clean_sales(spark, _raw_lines(spark, source_dir), run)
 
 
+def silver_sales_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply each landed sales file in turn to a silver table that publishes a complete version after every file;
+    one row per version with what it changed. A later run applies new files only."""
+    lines = _lines(spark, source_dir)
+    if lines.isEmpty():
+        return spark.createDataFrame([], "source_file string, version int, silver_rows long, rows_added long, rows_removed long")
+    table = lake_path(spark, "current", "sales_versions", restart.run_key(source_dir))
+    versions.apply_files(spark, lines, read_table(spark, source_dir, "landing_files"), table)
+    return versions.version_changes(spark, table)
+
+
 def upsert_sales_by_mutation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the landed sales files into the current sales table (a later file replaces all
     lines of the sales it holds)."""

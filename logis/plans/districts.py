@@ -79,3 +79,18 @@ def rent_yield(clean_rent: DataFrame, clean_sales: DataFrame) -> DataFrame:
     return j.select("code_arrondissement", "annee", "rent_rows", "mean_ref_rent_m2", "sales_lines",
                     "median_prix_m2",
                     F.try_divide(F.col("mean_ref_rent_m2") * 12.0, F.col("median_prix_m2")).alias("gross_yield"))
+
+
+def district_map(clean_boundaries: DataFrame, profile: DataFrame) -> DataFrame:
+    """Every district feature with its newest known figures of a ``district_profile``.
+
+    Price, population and income may stem from different years; social dwellings are summed over all years.
+    Features that share a code each get its figures, and a district without figures keeps nulls.
+    """
+    newest = lambda value, figure: F.max_by(value, F.when(F.col(figure).isNotNull(), F.col("annee")))
+    figures = profile.groupBy("code_arrondissement").agg(
+        *[newest(c, c).alias(c) for c in ("median_prix_m2", "population", "median_income")],
+        newest("annee", "population").alias("population_year"), F.sum("social_units").alias("social_units"))
+    return clean_boundaries.join(figures, "code_arrondissement", "left").select(
+        "pos", "geometry", "code_arrondissement", "nom_arrondissement", "median_prix_m2", "population", "population_year",
+        "social_units", "median_income")

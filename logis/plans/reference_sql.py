@@ -516,3 +516,70 @@ INFER_CSV_TYPES_SQL = "SELECT table_name, column_name, CASE WHEN present = 0 THE
         f"FROM {t}"
         for t, cols in _raw_columns()[1:3] for c in cols
     ) + ") x"
+
+_SOURCED_SALES = "(" + CLEAN_SALES_SQL.replace("SELECT id_mutation", "SELECT source_file, id_parcelle, adresse_code_voie, id_mutation", 1) + ")"
+
+SILVER_SALES_VERSIONS_SQL = f"""
+WITH f AS (SELECT source_file, CAST(row_number() OVER (ORDER BY landed_at NULLS FIRST, source_file) AS INTEGER) AS version
+  FROM (SELECT DISTINCT source_file FROM mutation_lines) s LEFT JOIN landing_files ON file_path = source_file),
+held AS (SELECT DISTINCT id_mutation, version FROM mutation_lines JOIN f USING (source_file)),
+live AS (SELECT f.version AS k, id_mutation, max(held.version) AS version FROM f JOIN held ON held.version <= f.version GROUP BY ALL),
+clean AS (SELECT version, s.id_mutation, CAST(s AS VARCHAR) AS line
+  FROM (SELECT * EXCLUDE (source_file, id_parcelle, adresse_code_voie), source_file AS src FROM {_SOURCED_SALES} c) t
+  JOIN f ON f.source_file = t.src, LATERAL (SELECT t.* EXCLUDE (src)) s),
+sizes AS (SELECT k, line, count(*) AS n FROM live JOIN clean USING (id_mutation, version) GROUP BY ALL),
+steps AS (SELECT k, line, sum(n) AS n FROM (SELECT * FROM sizes UNION ALL SELECT k + 1, line, -n FROM sizes) u GROUP BY ALL)
+SELECT source_file, version, CAST((SELECT coalesce(sum(n), 0) FROM sizes WHERE k = version) AS BIGINT) AS silver_rows,
+  CAST((SELECT coalesce(sum(n), 0) FROM steps WHERE k = version AND n > 0) AS BIGINT) AS rows_added,
+  CAST((SELECT coalesce(-sum(n), 0) FROM steps WHERE k = version AND n < 0) AS BIGINT) AS rows_removed
+FROM f
+"""
+
+COMPLETE_SALE_POINTS_SQL = f"""
+WITH lent AS (SELECT * FROM (SELECT DISTINCT id_mutation, id_parcelle, code_commune, adresse_code_voie,
+  {_cnum('longitude')} AS x, {_cnum('latitude')} AS y FROM mutation_lines) t WHERE x IS NOT NULL AND y IS NOT NULL),
+parcel AS (SELECT id_parcelle, median(x) AS px, median(y) AS py FROM (SELECT DISTINCT id_parcelle, id_mutation, x, y FROM lent) t
+  GROUP BY ALL),
+street AS (SELECT code_commune, adresse_code_voie, median(x) AS sx, median(y) AS sy
+  FROM (SELECT DISTINCT code_commune, adresse_code_voie, id_mutation, x, y FROM lent) t GROUP BY ALL)
+SELECT id_mutation, id_parcelle, CASE WHEN own THEN longitude ELSE coalesce(px, sx) END AS longitude,
+  CASE WHEN own THEN latitude ELSE coalesce(py, sy) END AS latitude,
+  CASE WHEN own THEN 'own' WHEN px IS NOT NULL THEN 'parcel' WHEN sx IS NOT NULL THEN 'street' END AS point_source
+FROM (SELECT *, longitude IS NOT NULL AND latitude IS NOT NULL AS own FROM {_SOURCED_SALES} c) s
+LEFT JOIN parcel USING (id_parcelle) LEFT JOIN street USING (code_commune, adresse_code_voie)
+"""
+
+EXPORT_PRICE_GRID_SQL = f"""
+WITH RECURSIVE points AS (SELECT id_mutation, longitude AS lon, latitude AS lat, prix_m2 FROM {_SALES} s
+  WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90),
+split AS (SELECT 0 AS level, id_mutation, lon, lat, prix_m2, 1000 AS around FROM points
+  UNION ALL SELECT * FROM (SELECT level + 1 AS level, id_mutation, lon, lat, prix_m2,
+    len(list_distinct(list(id_mutation) OVER (PARTITION BY level, floor(lon * 2 ** level), floor(lat * 2 ** level)))) AS around
+    FROM split WHERE level < 12) t WHERE around > 100),
+cells AS (SELECT level, CAST(floor(lon * 2 ** level) AS INTEGER) AS x, CAST(floor(lat * 2 ** level) AS INTEGER) AS y,
+  count(*) AS lines, count(DISTINCT id_mutation) AS sales, median(prix_m2) AS median_prix_m2 FROM split GROUP BY ALL)
+SELECT * FROM cells WHERE level = 12 OR sales <= 100
+"""
+
+
+def _street(x: str) -> str:
+    return f"trim(regexp_replace(upper(strip_accents({x})), '[\\s\\x{{A0}}]+', ' ', 'g'))"
+
+
+def _address_part(i: int) -> str:
+    return f"regexp_extract(adresse, '^([0-9]+)(?:-([0-9]+))?[\\s\\x{{A0}},]+([^/]*)', {i})"
+
+
+SOCIAL_PROGRAMME_SALES_SQL = f"""
+WITH programmes AS (SELECT *, TRY_CAST(p[1] AS DOUBLE) AS low, coalesce(TRY_CAST(NULLIF(p[2], '') AS DOUBLE), low) AS high,
+  {_street('p[3]')} AS street FROM (SELECT id_programme, annee, nb_logements_total, {_official('code_arrondissement')} AS district,
+    [{', '.join(_address_part(i) for i in (1, 2, 3))}] AS p FROM {_SOCIAL_DISTINCT} s) t),
+sold AS (SELECT DISTINCT id_mutation, {_cnum('adresse_numero')} AS number, {_street('adresse_nom_voie')} AS street,
+  {_official('code_postal')} AS district FROM mutation_lines WHERE nature_mutation = 'Vente'),
+facts AS (SELECT id_mutation, min(date_mutation) AS date_mutation, max({_cnum('valeur_fonciere')}) AS price
+  FROM mutation_lines WHERE nature_mutation = 'Vente' GROUP BY ALL)
+SELECT DISTINCT id_programme, id_mutation, annee, date_mutation, price,
+  CASE WHEN nb_logements_total > 0 THEN price / nb_logements_total END AS price_per_dwelling
+FROM programmes JOIN sold USING (street, district) JOIN facts USING (id_mutation)
+WHERE street <> '' AND number BETWEEN low AND high
+"""

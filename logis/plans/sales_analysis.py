@@ -153,7 +153,8 @@ def exact_duplicates(lines: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _street_key(names):
+def street_key(names):
+    """Street names without case, accents and extra spacing."""
     import re
     import unicodedata
 
@@ -175,7 +176,7 @@ def street_name_keys(lines: DataFrame) -> DataFrame:
     and its line count. The key is computed once per distinct name, after aggregation."""
     names = lines.where(F.col("adresse_nom_voie").isNotNull()).groupBy("adresse_nom_voie").agg(
         F.count(F.lit(1)).alias("line_count"))
-    return names.select("adresse_nom_voie", _street_key("adresse_nom_voie").alias("street_key"), "line_count")
+    return names.select("adresse_nom_voie", street_key("adresse_nom_voie").alias("street_key"), "line_count")
 
 
 def distinct_mutations_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

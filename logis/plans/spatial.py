@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logis.functions import official_district_code
+from logis.functions import official_district_code, to_int
 from logis.operators.geometry import points_in_features
 from logis.operators.quantiles import grouped_median
 from logis.operators.spatial import within_distance
@@ -75,3 +75,20 @@ def legal_rent_range(clean_sales: DataFrame, clean_caps: DataFrame, quarters: Da
         "id_mutation", "annee", "nombre_pieces_principales", "surface_reelle_bati", "code_quartier",
         (F.col("low") * F.col("surface_reelle_bati")).alias("lowest_max_rent"),
         (F.col("high") * F.col("surface_reelle_bati")).alias("highest_max_rent"))
+
+
+def programmes_by_boundary(clean_social_distinct: DataFrame, clean_boundaries: DataFrame) -> DataFrame:
+    """Each programme with the district its point lies in, against the district number it states.
+
+    Of several districts that hold a point, the smallest code counts, then the first feature. Programmes without
+    a point, or outside every district, stay with a null district.
+    """
+    keys = ["code_arrondissement", "pos", "numero_arrondissement"]
+    points = clean_social_distinct.select("longitude", "latitude").dropna().distinct()
+    held = points_in_features(points, clean_boundaries.select(*keys, "geometry"), keys)
+    first = held.groupBy("longitude", "latitude").agg(
+        F.min_by(F.struct(*keys), F.struct("code_arrondissement", "pos")).alias("district"))
+    stated, found = to_int("arrondissement"), F.col("district.numero_arrondissement")
+    return clean_social_distinct.join(first, ["longitude", "latitude"], "left").select(
+        "id_programme", "latitude", "longitude", stated.alias("stated_number"),
+        F.col("district.code_arrondissement").alias("point_district"), found.alias("point_number"), (stated == found).alias("agrees"))

@@ -25,15 +25,16 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
-def publish_pointer(spark: SparkSession, folder: str, target: str) -> str:
+def publish_pointer(spark: SparkSession, folder: str, target: str, name: str | None = None) -> str:
     """Record ``target`` as the current version of ``folder``.
 
     The pointer is written under a temporary name and renamed to a new, ordered name, so a
-    reader sees either the previous pointer or the complete new one.
+    reader sees either the previous pointer or the complete new one. Names are ordered by time
+    unless ``name`` gives one.
     """
     import time
 
-    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    name = name or f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     fs, tmp = _fs(spark, f"{folder.rstrip('/')}/_pointers/.{name}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(target.encode("utf-8")))
