@@ -1,9 +1,9 @@
 """Current sales table maintained by merging landed files.
 
 For each sale, the lines of the file landed last (ties: greatest path) replace the sale's
-lines from every other file. The table is stored in hash buckets of ``id_mutation``; a merge
-rewrites only the buckets holding sales of the incoming files, combining their current rows
-with the incoming lines. The same rule applied file by file or all at once gives the same
+lines from every other file. The table is stored by the year in ``id_mutation``, then in hash buckets
+of it; a merge rewrites only the buckets holding sales of the incoming files, combining their current
+rows with the incoming lines, so a yearly file leaves other years alone. The same rule applied file by file or all at once gives the same
 table, and applying a file again changes nothing.
 """
 
@@ -20,8 +20,14 @@ BUCKETS = 64
 OUTPUT_COLUMNS = [*SALES_LINE_COLUMNS, "landed_at"]
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("id_mutation"), F.lit(BUCKETS)).cast("int")
+PLACE = ["sale_year", "bucket"]
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Rows with their place in the table; ids that start with no year belong to year 0."""
+    year = F.regexp_extract("id_mutation", r"^(\d{4})-", 1).try_cast("int")
+    return rows.select(*OUTPUT_COLUMNS, F.coalesce(year, F.lit(0)).alias("sale_year"),
+                       F.pmod(F.xxhash64("id_mutation"), F.lit(BUCKETS)).cast("int").alias("bucket"))
 
 
 def latest_file_lines(rows: DataFrame) -> DataFrame:
@@ -34,15 +40,15 @@ def latest_file_lines(rows: DataFrame) -> DataFrame:
 
 def merge_sales(spark: SparkSession, lines: DataFrame, landing_files: DataFrame, table: str) -> DataFrame:
     landed = landing_files.select(F.col("file_path").alias("source_file"), "landed_at")
-    incoming = lines.join(landed, "source_file", "left").select(*OUTPUT_COLUMNS).withColumn("bucket", _bucket())
+    incoming = _placed(lines.join(landed, "source_file", "left"))
     existing = exists(spark, table)
     if existing:
         current = spark.read.parquet(table)
-        touched = incoming.select("bucket").distinct()
+        touched = incoming.select(*PLACE).distinct()
         files = incoming.select("source_file").distinct()
-        kept = (current.join(touched, "bucket", "left_semi")
+        kept = (current.join(touched, PLACE, "left_semi")
                 .join(files, "source_file", "left_anti")
-                .select(*OUTPUT_COLUMNS, "bucket"))
+                .select(*OUTPUT_COLUMNS, *PLACE))
         combined = kept.unionByName(incoming)
     else:
         combined = incoming
@@ -53,6 +59,6 @@ def merge_sales(spark: SparkSession, lines: DataFrame, landing_files: DataFrame,
         merged = merged.checkpoint()
     # rebalance by bucket: about one file per bucket, and adaptive execution splits a bucket
     # that holds a hot sale over several tasks
-    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+    (merged.hint("rebalance", *PLACE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PLACE).parquet(table))
     return spark.read.parquet(table).select(*OUTPUT_COLUMNS)

@@ -4,9 +4,9 @@ Each job reads the raw sales lines as a file stream, checkpoints its progress (a
 its own folder, and writes to a sink that gives exactly-once results across restarts:
 
 * cleaning appends to a parquet file sink (its commit log makes each batch land once);
-* day counts write each batch's partial counts to a folder named after the batch id, so a
-  replayed batch replaces its own partials, then rebuild the months the batch touched;
-* de-duplication keeps the seen lines in the state store and appends first sightings.
+* day counts keep their running totals in the state store and write the days that a batch changed
+  to a folder named after the batch, so a replayed batch replaces its own rows;
+* de-duplication keeps a digest of every seen line in the state store and appends first sightings.
 
 ``trigger_once`` runs the stream over what is available and stops (the default here), which
 is also how a scheduled incremental run uses it.
@@ -46,42 +46,34 @@ def clean_sales_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoi
 
 def daily_counts_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
                         trigger_once: bool = True) -> DataFrame:
-    """Keep ``out`` (lines and distinct sales per district and sale date) up to date.
+    """Keep the lines and distinct sales per district and sale date up to date below ``out``.
 
-    Each batch stores its counts per (district, date, sale) under its batch id, partitioned by
-    month of the sale date, then rebuilds the day counts of the months it touched only; a late
-    line updates its own month. Replaying a batch replaces its own partials.
+    Totals and the sales already counted are streaming state, so a batch costs what it holds and a late line
+    re-reads no history. The newest row of a day counts.
     """
-    partials = f"{out}_partials"
-    day_table = f"{out}/table"
-    month = F.coalesce(F.substring("date_mutation", 1, 7), F.lit("-"))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("code_arrondissement", "date_mutation", "id_mutation").agg(
-            F.count(F.lit(1)).alias("lines")).withColumn("month", month)
-        part.write.mode("overwrite").partitionBy("month").parquet(f"{partials}/batch_id={batch_id}")
-        # the months a batch touches are few (recent sales plus the odd late line)
-        touched = [r[0] for r in part.select("month").distinct().collect()]
-        if not touched:
-            return
-        history = batch.sparkSession.read.parquet(partials).where(F.col("month").isin(touched))
-        per_sale = history.groupBy("month", "code_arrondissement", "date_mutation", "id_mutation").agg(
-            F.sum("lines").alias("lines"))
-        day = per_sale.groupBy("month", "code_arrondissement", "date_mutation").agg(
-            F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("sales"))
-        (day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(day_table))
-
-    kept = clean_sales(lines).select("code_arrondissement", "date_mutation", "id_mutation")
-    writer = kept.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+    day = ["code_arrondissement", "date_mutation"]
+    changes = f"{out}/changes"
+
+    def store_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+    kept = clean_sales(lines).select(*day, "id_mutation")
+    first_lines = kept.dropDuplicates()
+    totals = kept.select(*day, F.lit(1).alias("lines"), F.lit(0).alias("sales")).unionByName(
+        first_lines.select(*day, F.lit(0).alias("lines"), F.lit(1).alias("sales"))
+    ).groupBy(*day).agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
+    writer = totals.writeStream.outputMode("update").foreachBatch(store_changes).option("checkpointLocation", checkpoint)
     _run(writer, trigger_once)
-    return spark.read.parquet(day_table).select("code_arrondissement", "date_mutation", "lines", "sales")
+    newest = F.max_by(F.struct("lines", "sales"), "batch_id").alias("newest")
+    return spark.read.parquet(changes).groupBy(*day).agg(newest).select(*day, "newest.*")
 
 
 def dedup_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
                  trigger_once: bool = True) -> DataFrame:
-    """Append each distinct raw line to ``out`` the first time it is seen."""
-    first_seen = lines.dropDuplicates(SALES_LINE_COLUMNS)
+    """Append each distinct raw line to ``out`` the first time it is seen; 16 bytes of state per line."""
+    # null columns are left out of the JSON text, so they differ from empty ones
+    digest = F.unhex(F.md5(F.to_json(F.struct(*SALES_LINE_COLUMNS)).cast("binary")))
+    first_seen = lines.select(*SALES_LINE_COLUMNS, digest.alias("digest")).dropDuplicates(["digest"]).drop("digest")
     writer = (first_seen.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out))
     _run(writer, trigger_once)

@@ -54,6 +54,22 @@ def test_upsert_file_by_file_equals_all_at_once(spark, small_dir):
     assert sorted(map(tuple, again.collect()), key=repr) == expected
 
 
+def test_merging_a_yearly_file_leaves_other_years_alone(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/mutation_lines.parquet")
+    manifest = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    table = tempfile.mkdtemp(prefix="upsert-") + "/t"
+    upsert.merge_sales(spark, lines, manifest, table)
+
+    def files_by_year():
+        years = [d for d in os.listdir(table) if d.startswith("sale_year=")]
+        return {y: {os.path.join(at, f) for at, _, names in os.walk(f"{table}/{y}") for f in names} for y in years}
+
+    before = files_by_year()
+    upsert.merge_sales(spark, lines.where("source_file like '%2024%' and id_mutation like '2024-%'"), manifest, table)
+    after = files_by_year()
+    assert len(before) > 1 and {y for y in before if before[y] != after[y]} == {"sale_year=2024"}
+
+
 def test_new_files_land_once(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/mutation_lines.parquet")
     manifest = spark.read.parquet(f"{small_dir}/landing_files.parquet")
