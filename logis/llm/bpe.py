@@ -20,12 +20,16 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words of earlier texts whose encoding a worker keeps, at most twice this number.
 REMEMBERED_WORDS = 200_000
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Characters beyond the common blocks of Latin, Greek, Cyrillic, punctuation, Chinese, Japanese and Korean.
+_RARE = regex.compile(r"[^\x00-\u0482\u048A-\u0527\u1E00-\u1EFF\u2000-\u2064\u20A0-\u20BA\u2190-\u23F3"
+                      r"\u2500-\u26FF\u3000-\u3029\u3030-\u30FF\u3400-\u4DB5\u4E00-\u9FCC\uAC00-\uD7A3\uFF01-\uFF60]")
 _NONE = 1 << 62
 _POSITION = (1 << 40) - 1
 
@@ -43,6 +47,7 @@ class WordBpe:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        self.library = Tokenizer.from_str(definition)
         model = spec["model"]
         vocab = model["vocab"]
         end = model["end_of_word_suffix"]
@@ -114,6 +119,10 @@ class WordBpe:
         for k, part in enumerate(self._cut.split(text) if self._cut else [text]):
             if k % 2:
                 pieces.append(part)
+            elif _RARE.search(part):
+                # versions of Unicode disagree on letters and marks added lately; the library's own decides
+                plain = self.library.normalizer.normalize_str(part)
+                pieces += [plain[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(plain)]
             else:
                 # letter by letter, a capital sigma has one small form
                 pieces += _WORD.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
