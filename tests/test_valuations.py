@@ -10,6 +10,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logis import jobs
 from logis.plans import comparables, price_index, spatial
@@ -81,6 +82,26 @@ def test_comparables_equal_a_search_through_all_homes(spark, small_dir, source):
     assert [k for k in found if not same(found[k], expected[k])] == []
 
 
+def test_crowded_homes_meet_few_others(spark):
+    """A hundred times the homes in one place may not mean a hundred times the pairs of each."""
+    formed = []
+    for n in (200, 20_000):
+        homes = spark.range(n).selectExpr("cast(id as string) id_mutation", "'Maison' type_local", "50D surface_reelle_bati",
+                                          "1000D + id prix_m2", "2.3 + rand(1) / 50 longitude", "48.8 + rand(2) / 50 latitude",
+                                          "cast(id % 700 as int) day").localCheckpoint()
+        (width, days), *_ = comparables._searches(homes)[0]
+        cells = homes.groupBy(F.floor(F.col("longitude") / width), F.floor(F.col("latitude") / width), F.floor(F.col("day") / days))
+        formed.append(cells.count().selectExpr("sum(count * count) / sum(count)").first()[0])
+    assert formed[1] < 3 * formed[0]
+
+
+def test_repeated_open_homes_are_not_sent_to_every_task(spark):
+    homes = spark.range(50).selectExpr("cast(id as string) id_mutation", "'Maison' type_local", "50D surface_reelle_bati",
+                                       "1000D prix_m2", "2.3D longitude", "48.8D latitude", "cast(id as int) day")
+    plan = comparables._search(homes, homes, 0.005, 365, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_index_equals_a_dense_fit(spark, small_dir):
     sales = jobs._clean_sales(spark, small_dir)
     rows = [r for r in sales.collect() if day(r.date_mutation)]
