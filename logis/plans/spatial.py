@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from logis.functions import official_district_code, to_int
 from logis.operators.geometry import points_in_features
-from logis.operators.quantiles import grouped_median
-from logis.operators.spatial import within_distance
+from logis.operators.spatial import median_within_distance
 
 
 def assign_district_by_point(clean_sales: DataFrame, clean_boundaries: DataFrame) -> DataFrame:
@@ -42,17 +41,10 @@ def sales_near_programmes(clean_social_distinct: DataFrame, clean_sales: DataFra
                           radius_m: float = 300.0) -> DataFrame:
     """Per programme with a point: clean sale lines within ``radius_m`` and their exact
     median price per m2 (null when none)."""
-    progs = clean_social_distinct.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "id_programme", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    pts = clean_sales.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "latitude", "longitude", "prix_m2")
-    pairs = within_distance(progs, pts, radius_m, probe_lat="p_lat", probe_lon="p_lon")
-    med = grouped_median(pairs, ["id_programme"], "prix_m2", name="median_prix_m2_300m",
-                         count_name="sales_lines_300m")
-    out = progs.join(med, "id_programme", "left")
-    return out.select("id_programme", F.col("p_lat").alias("latitude"), F.col("p_lon").alias("longitude"),
-                      F.coalesce("sales_lines_300m", F.lit(0)).cast("bigint").alias("sales_lines_300m"),
-                      "median_prix_m2_300m")
+    progs = clean_social_distinct.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pts = clean_sales.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return median_within_distance(progs, pts, radius_m, "id_programme", "prix_m2", name="median_prix_m2_300m",
+                                  count_name="sales_lines_300m")
 
 
 def legal_rent_range(clean_sales: DataFrame, clean_caps: DataFrame, quarters: DataFrame) -> DataFrame:

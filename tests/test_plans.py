@@ -49,3 +49,7 @@ def test_pipelines_stay_in_the_jvm(spark, small_dir):
         fn = getattr(jobs, "_" + name, None) or getattr(jobs, name)
         plan = _plan(fn(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_programmes_are_not_sent_to_every_task(spark, small_dir):
+    assert "Broadcast" not in _plan(jobs.sales_near_social_programmes(spark, small_dir))
