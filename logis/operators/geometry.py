@@ -93,44 +93,52 @@ def feature_edges(features: DataFrame, geometry: str = "geometry", keep: list[st
     )
 
 
-def points_in_features(points: DataFrame, features: DataFrame, feature_keys: list[str],
-                       x: str = "longitude", y: str = "latitude",
-                       geometry: str = "geometry", band: float = BAND_HEIGHT) -> DataFrame:
-    """Pairs (point, feature) where the point lies inside or on the boundary of a polygon of
-    the feature (outer ring minus holes).
-
-    ``points`` must have distinct (x, y). Edges are replicated into every horizontal band
-    their y-range touches; a point meets only the edges of its own band (a broadcast join when
-    the edge table is small), then a ray cast counts crossings per ring.
-    """
-    edges = feature_edges(features, geometry, keep=feature_keys)
-    edges = edges.withColumn(
+def _rings_by_band(features: DataFrame, keys: list[str], geometry: str, band: float) -> DataFrame:
+    """One row per horizontal band: the polygons that cross it, with the edges of each ring inside the band."""
+    edges = feature_edges(features, geometry, keep=keys).withColumn(
         "band",
         F.explode(F.sequence(F.floor(F.least("y1", "y2") / band), F.floor(F.greatest("y1", "y2") / band))),
     )
-    pts = points.select(F.col(x).alias("_px"), F.col(y).alias("_py")).withColumn(
-        "band", F.floor(F.col("_py") / band))
-    pairs = join_small(pts, edges, on="band")
-    px, py = F.col("_px"), F.col("_py")
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    straddles = (y1 > py) != (y2 > py)
-    x_cross = x1 + F.try_divide((py - y1) * (x2 - x1), y2 - y1)
-    crossing = straddles & (px < x_cross)
-    cross = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
-    on_edge = ((F.abs(cross) <= 1e-12)
-               & px.between(F.least(x1, x2), F.greatest(x1, x2))
-               & py.between(F.least(y1, y2), F.greatest(y1, y2)))
-    per_ring = pairs.groupBy("_px", "_py", *feature_keys, "poly", "ring").agg(
-        (F.sum(F.when(crossing, 1).otherwise(0)) % 2 == 1).alias("odd"),
-        F.max(on_edge).alias("on_edge"),
-    )
-    per_poly = per_ring.groupBy("_px", "_py", *feature_keys, "poly").agg(
-        F.max("on_edge").alias("on_edge"),
-        F.max((F.col("ring") == 0) & F.col("odd")).alias("in_outer"),
-        F.max((F.col("ring") > 0) & F.col("odd")).alias("in_hole"),
-    )
-    held = per_poly.where(F.col("on_edge") | (F.col("in_outer") & ~F.col("in_hole")))
-    return held.select(F.col("_px").alias(x), F.col("_py").alias(y), *feature_keys).distinct()
+    edge = F.struct("x1", "y1", "x2", "y2", F.least("y1", "y2").alias("low"), F.greatest("y1", "y2").alias("high"),
+                    F.greatest("x1", "x2").alias("right"))
+    rings = edges.groupBy("band", *keys, "poly", "ring").agg(F.collect_list(edge).alias("edges"))
+    polys = rings.groupBy("band", *keys, "poly").agg(F.collect_list(F.struct("ring", "edges")).alias("rings"))
+    return polys.groupBy("band").agg(F.collect_list(F.struct(F.struct(*keys).alias("keys"), "rings")).alias("_polys"),
+                                     F.sum(F.aggregate("rings", F.lit(0), lambda n, r: n + F.size(r["edges"]))).alias("_edges"))
+
+
+def with_holders(points: DataFrame, features: DataFrame, feature_keys: list[str], name: str = "holders",
+                 x: str = "longitude", y: str = "latitude", geometry: str = "geometry", band: float = BAND_HEIGHT) -> DataFrame:
+    """``points`` with an array of the ``feature_keys`` of all features that hold the point: inside or on the boundary
+    of one of their polygons (outer ring minus holes). Null or empty when none does.
+
+    Each point is tested by itself against the edges of its own horizontal band (a broadcast join when the edge
+    table is small), so the rows are neither shuffled nor gathered, however many there are.
+    """
+    bands = _rings_by_band(features, feature_keys, geometry, band)
+    px, py = F.col(x), F.col(y)
+
+    def ahead(edges: Column) -> Column:  # only edges at the height of the point and not left of it can matter
+        return F.filter(edges, lambda e: (e["high"] >= py) & (e["low"] <= py) & (e["right"] >= px))
+
+    def on_edge(e: Column) -> Column:
+        cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
+        return (F.abs(cross) <= 1e-12) & (px >= F.least(e["x1"], e["x2"]))
+
+    def crossed(e: Column) -> Column:
+        return ((e["y1"] > py) != (e["y2"] > py)) & (
+            px < e["x1"] + F.try_divide((py - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"]))
+
+    def holds(rings: Column) -> Column:
+        odd = lambda r: F.size(F.filter(r["edges"], crossed)) % 2 == 1
+        return F.exists(rings, lambda r: F.exists(r["edges"], on_edge)) | (
+            F.exists(rings, lambda r: (r["ring"] == 0) & odd(r)) & ~F.exists(rings, lambda r: (r["ring"] > 0) & odd(r)))
+
+    near = F.transform("_polys", lambda p: F.struct(p["keys"].alias("keys"), F.transform(
+        p["rings"], lambda r: F.struct(r["ring"].alias("ring"), ahead(r["edges"]).alias("edges"))).alias("rings")))
+    held = F.filter(near, lambda p: holds(p["rings"]))
+    placed = join_small(points.withColumn("band", F.floor(py / band)), bands, on="band", how="left", size=F.sum("_edges"))
+    return placed.select(*points.columns, F.array_distinct(F.transform(held, lambda p: p["keys"])).alias(name))
 
 
 def shared_borders(features: DataFrame, key: str = "pos", geometry: str = "geometry",

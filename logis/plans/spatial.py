@@ -7,22 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logis.functions import official_district_code, to_int
-from logis.operators.geometry import points_in_features
+from logis.operators.geometry import with_holders
 from logis.operators.spatial import median_within_distance
 
 
 def assign_district_by_point(clean_sales: DataFrame, clean_boundaries: DataFrame) -> DataFrame:
     """Each sale line with coordinates and the code of the district polygon holding its
-    point (smallest code when several do, null when none). Each distinct point is tested
-    once, then joined back to its lines."""
+    point (smallest code when several do, null when none)."""
     sales = clean_sales.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).select(
         "id_mutation", "code_arrondissement", "longitude", "latitude")
-    points = sales.select("longitude", "latitude").distinct()
-    feats = clean_boundaries.select("pos", "code_arrondissement", "geometry")
-    held = points_in_features(points, feats, ["pos", "code_arrondissement"])
-    best = held.groupBy("longitude", "latitude").agg(F.min("code_arrondissement").alias("point_district"))
-    return sales.join(best, ["longitude", "latitude"], "left").select(
-        "id_mutation", "code_arrondissement", "longitude", "latitude", "point_district")
+    placed = with_holders(sales, clean_boundaries.select("pos", "code_arrondissement", "geometry"),
+                          ["pos", "code_arrondissement"])
+    return placed.select(*sales.columns, F.array_min("holders.code_arrondissement").alias("point_district"))
 
 
 def district_point_check(assigned: DataFrame) -> DataFrame:
@@ -56,12 +52,10 @@ def legal_rent_range(clean_sales: DataFrame, clean_caps: DataFrame, quarters: Da
     """
     sales = clean_sales.select("id_mutation", "annee", "nombre_pieces_principales", "surface_reelle_bati",
                                "longitude", "latitude")
-    points = sales.where("longitude is not null and latitude is not null").select("longitude", "latitude").distinct()
-    held = points_in_features(points, quarters.select("pos", "code_quartier", "geometry"), ["pos", "code_quartier"])
-    quarter = held.groupBy("longitude", "latitude").agg(F.min("code_quartier").alias("code_quartier"))
     caps = clean_caps.groupBy("code_quartier", "annee", F.col("nombre_pieces").alias("rooms")).agg(
         F.min("loyer_max_m2").alias("low"), F.max("loyer_max_m2").alias("high"))
-    placed = sales.join(quarter, ["longitude", "latitude"], "left").withColumn(
+    placed = with_holders(sales, quarters.select("pos", "code_quartier", "geometry"), ["pos", "code_quartier"]).withColumn(
+        "code_quartier", F.array_min("holders.code_quartier")).withColumn(
         "rooms", F.least("nombre_pieces_principales", F.when(F.col("nombre_pieces_principales").isNotNull(), 4)))
     return placed.join(caps, ["code_quartier", "annee", "rooms"], "left").select(
         "id_mutation", "annee", "nombre_pieces_principales", "surface_reelle_bati", "code_quartier",
@@ -76,11 +70,9 @@ def programmes_by_boundary(clean_social_distinct: DataFrame, clean_boundaries: D
     a point, or outside every district, stay with a null district.
     """
     keys = ["code_arrondissement", "pos", "numero_arrondissement"]
-    points = clean_social_distinct.select("longitude", "latitude").dropna().distinct()
-    held = points_in_features(points, clean_boundaries.select(*keys, "geometry"), keys)
-    first = held.groupBy("longitude", "latitude").agg(
-        F.min_by(F.struct(*keys), F.struct("code_arrondissement", "pos")).alias("district"))
+    placed = with_holders(clean_social_distinct, clean_boundaries.select(*keys, "geometry"), keys).withColumn(
+        "district", F.array_min("holders"))
     stated, found = to_int("arrondissement"), F.col("district.numero_arrondissement")
-    return clean_social_distinct.join(first, ["longitude", "latitude"], "left").select(
+    return placed.select(
         "id_programme", "latitude", "longitude", stated.alias("stated_number"),
         F.col("district.code_arrondissement").alias("point_district"), found.alias("point_number"), (stated == found).alias("agrees"))

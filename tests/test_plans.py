@@ -53,3 +53,8 @@ def test_pipelines_stay_in_the_jvm(spark, small_dir):
 
 def test_programmes_are_not_sent_to_every_task(spark, small_dir):
     assert "Broadcast" not in _plan(jobs.sales_near_social_programmes(spark, small_dir))
+
+
+def test_sales_are_placed_in_districts_without_gathering_them(spark, small_dir):
+    plan = _plan(jobs.sales_assign_district_by_point(spark, small_dir))
+    assert "hashpartitioning(longitude" not in plan and "SortMergeJoin" not in plan
