@@ -58,3 +58,8 @@ def test_programmes_are_not_sent_to_every_task(spark, small_dir):
 def test_sales_are_placed_in_districts_without_gathering_them(spark, small_dir):
     plan = _plan(jobs.sales_assign_district_by_point(spark, small_dir))
     assert "hashpartitioning(longitude" not in plan and "SortMergeJoin" not in plan
+
+
+def test_district_check_gathers_only_counts(spark, small_dir):
+    plan = _plan(jobs.sales_district_point_check(spark, small_dir))
+    assert "hashpartitioning(longitude" not in plan and "partial_count" in plan
