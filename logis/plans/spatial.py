@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logis.functions import official_district_code, to_int
 from logis.operators.geometry import with_holders
+from logis.operators.joins import join_small
 from logis.operators.spatial import median_within_distance
 
 
@@ -57,7 +58,7 @@ def legal_rent_range(clean_sales: DataFrame, clean_caps: DataFrame, quarters: Da
     placed = with_holders(sales, quarters.select("pos", "code_quartier", "geometry"), ["pos", "code_quartier"]).withColumn(
         "code_quartier", F.array_min("holders.code_quartier")).withColumn(
         "rooms", F.least("nombre_pieces_principales", F.when(F.col("nombre_pieces_principales").isNotNull(), 4)))
-    return placed.join(caps, ["code_quartier", "annee", "rooms"], "left").select(
+    return join_small(placed, caps, ["code_quartier", "annee", "rooms"], "left").select(
         "id_mutation", "annee", "nombre_pieces_principales", "surface_reelle_bati", "code_quartier",
         (F.col("low") * F.col("surface_reelle_bati")).alias("lowest_max_rent"),
         (F.col("high") * F.col("surface_reelle_bati")).alias("highest_max_rent"))

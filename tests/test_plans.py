@@ -63,3 +63,8 @@ def test_sales_are_placed_in_districts_without_gathering_them(spark, small_dir):
 def test_district_check_gathers_only_counts(spark, small_dir):
     plan = _plan(jobs.sales_district_point_check(spark, small_dir))
     assert "hashpartitioning(longitude" not in plan and "partial_count" in plan
+
+
+def test_legal_rents_are_found_without_gathering_sales(spark, small_dir):
+    plan = _plan(jobs.sales_legal_rent_range(spark, small_dir))
+    assert "hashpartitioning(longitude" not in plan and "SortMergeJoin" not in plan
