@@ -68,3 +68,16 @@ def test_district_check_gathers_only_counts(spark, small_dir):
 def test_legal_rents_are_found_without_gathering_sales(spark, small_dir):
     plan = _plan(jobs.sales_legal_rent_range(spark, small_dir))
     assert "hashpartitioning(longitude" not in plan and "SortMergeJoin" not in plan
+
+
+def test_frequent_districts_do_not_gather_in_one_task(spark):
+    from logis.plans.model import _join_on_keys
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = spark.range(100).selectExpr("id", "cast(null as string) district")
+        joined = _join_on_keys(sales, sales.groupBy("district").count(), ["district"])
+        assert "BroadcastHashJoin" in _plan(joined)
+        assert joined.where("count = 100").count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
