@@ -81,3 +81,11 @@ def test_frequent_districts_do_not_gather_in_one_task(spark):
         assert joined.where("count = 100").count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_training_parts_do_not_grow_with_the_rows(spark):
+    from logis.operators.partitioning import divide
+
+    few = spark.range(0, 1000, 1, 2)
+    assert divide(few, 500) is few
+    assert divide(few, 100).rdd.getNumPartitions() == 10
