@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logis.config import ensure_checkpoint_dir
 from logis.functions import month_of_date, to_number_comma, year_from_file_name, year_of_date
+from logis.operators.joins import join_small
 from logis.operators.quantiles import grouped_median
 from logis.plans.sales import HOME_TYPES, SALE_NATURE
 from logis.schemas import SALES_LINE_COLUMNS, SALES_RAW_COLUMNS
@@ -147,8 +149,14 @@ def late_dated_lines(lines: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(lines: DataFrame) -> DataFrame:
-    """Groups of lines identical in every column (null equal to null) with their size."""
-    return (lines.groupBy(*SALES_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of lines identical in every column (null equal to null) with their size.
+
+    Lines are first counted by a short digest, so that whole lines are only gathered where their digest repeats.
+    """
+    lines = lines.withColumn("_digest", F.xxhash64(*SALES_LINE_COLUMNS))
+    repeated = lines.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
+    ensure_checkpoint_dir(lines.sparkSession)
+    return (join_small(lines, repeated.checkpoint(), "_digest", "left_semi").groupBy(*SALES_LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

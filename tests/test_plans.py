@@ -89,3 +89,8 @@ def test_training_parts_do_not_grow_with_the_rows(spark):
     few = spark.range(0, 1000, 1, 2)
     assert divide(few, 500) is few
     assert divide(few, 100).rdd.getNumPartitions() == 10
+
+
+def test_only_repeated_lines_are_gathered_whole(spark, small_dir):
+    plan = _plan(jobs.sales_exact_duplicates(spark, small_dir))
+    assert "LeftSemi" in plan and "RoundRobinPartitioning" not in plan
