@@ -75,7 +75,7 @@ def test_frequent_districts_do_not_gather_in_one_task(spark):
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        sales = spark.range(100).selectExpr("id", "cast(null as string) district")
+        sales = spark.range(100).selectExpr("id", "if(id >= 0, null, 'a') district")
         joined = _join_on_keys(sales, sales.groupBy("district").count(), ["district"])
         assert "BroadcastHashJoin" in _plan(joined)
         assert joined.where("count = 100").count() == 100
