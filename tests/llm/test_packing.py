@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from logis.llm import bpe, packing
+from logis.llm import bpe, packing, token_ids
 
 SCHEMA = "doc_id long, text string, length string, task string"
 
@@ -45,6 +45,21 @@ def test_pieces_hold_the_ids_and_sequences_their_limits(spark):
             assert sum(r.length ** 2 for r in held) <= capacity.attention
 
 
+def test_words_are_encoded_once_for_all_texts(monkeypatch):
+    definition = bpe.read_definition()
+    encoder, library = token_ids.TokenIds(definition), Tokenizer.from_str(definition)
+    merged, merge = [], encoder._merge_parts
+    monkeypatch.setattr(token_ids, "MERGED_AT_ONCE", 7)
+    monkeypatch.setattr(token_ids, "REMEMBERED", 5)
+    monkeypatch.setattr(encoder, "_merge_parts", lambda joined, n: merged.extend(joined.split(" ")) or merge(joined, n))
+    given = ["", *(f"frequent rare{i}  it's<|endoftext|> ſéß\n日本{i % 9} {'x' * (i + 50)} " for i in range(40)), "日本"]
+    for text, ids in zip(given, encoder.encode(given), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(merged) == len(set(merged)) and {"", "frequent", "rare7"} < set(merged)
+    assert encoder.encode(["", ""]) == [b"", b""] and encoder.encode([]) == []
+    assert np.frombuffer(encoder.encode(["日本"])[0], "<u4").tolist() == library.encode("日本", add_special_tokens=False).ids
+
+
 def test_plan_equals_best_fit_piece_by_piece():
     """With one capacity that matters, the plan is best fit decreasing."""
     rng = random.Random(2)
